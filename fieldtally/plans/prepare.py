@@ -157,50 +157,66 @@ def enrich_observations(inputs: Inputs, cfg: EventConfig | None = None) -> DataF
 
 
 def event_table(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
-    """The event table E with helper columns ``_ord`` and ``_first`` (lazy)."""
+    """The event table E with helper columns ``_ord`` and ``_first`` (lazy).
+
+    Observation-side rows and checklists are each hash-partitioned once on
+    ``sub_id``; deduplication, the first-row window and the full outer join
+    to checklists then run inside those partitions without another exchange.
+    """
     cfg = cfg or EventConfig()
     # Exact copies of an observation row carry the same ``_ord``, so a plain
     # distinct (a hash aggregate, no sort) removes them.
     left = enrich_observations(inputs, cfg).repartition("sub_id").distinct()
+    # Observation-side rows precede checklist-only rows, so a sub_id's first
+    # event row is its first observation-side row when it has one.
+    w = Window.partitionBy("sub_id").orderBy("_ord")
+    left = left.withColumn("_first", F.row_number().over(w) == 1)
 
     # A checklist's file position only orders checklist-only rows; the least
     # position among copies is kept as a bigint so deduplication stays a hash
     # aggregate.
     cl = inputs.checklists.withColumn("_cl_row", row_order(inputs.checklists)["pos"]).drop(ROW_ORDER)
-    cl = cl.repartition("sub_id")
-    cl = distinct_rows(cl, ["_cl_row"])
+    cl = distinct_rows(cl.repartition("sub_id"), ["_cl_row"])
+    # Whether the checklist's sub_id has any observation row (a narrow,
+    # map-side-deduplicated shuffle of sub_ids), for the first-row flag of
+    # checklist-only rows.
+    seen = (inputs.observations.select(F.col("sub_id").alias("_seen_sub")).distinct()
+            .repartition("_seen_sub"))
+    cl = cl.join(seen, cl["sub_id"] == seen["_seen_sub"], "left")
+
     keys = [k for k in CHECKLIST_KEYS if k in left.columns and k in cl.columns]
     if "sub_id" not in keys:
         raise ValueError("checklists and observations must share sub_id")
     extra = [c for c in data_columns(cl) if c not in keys]
-    r = cl.select(*[F.col(k).alias(f"_c_{k}") for k in keys], *extra, "_cl_row")
-    # sub_id is never NULL in either input and is the only join key, so both
-    # sides stay co-partitioned on it. The other shared columns must match too,
-    # NULL matching NULL; they are written as a residual condition (not as
-    # ``<=>``) so that Catalyst does not turn them into extra shuffle keys.
+    r = cl.select(*[F.col(k).alias(f"_c_{k}") for k in keys], *extra, "_cl_row", "_seen_sub")
+    # sub_id is the only join key, so both sides stay co-partitioned on it
+    # (it is never NULL in either input). The other shared columns must match
+    # too, NULL matching NULL; they are a residual condition rather than
+    # ``<=>`` so that Catalyst does not turn them into extra shuffle keys.
     cond = left["sub_id"] == r["_c_sub_id"]
     for k in keys:
         if k != "sub_id":
             a, b = left[k], r[f"_c_{k}"]
             cond = cond & (F.coalesce(a == b, F.lit(False)) | (a.isNull() & b.isNull()))
+    j = left.join(r, cond, "full")
 
-    matched = left.join(r, cond, "left")
-    matched = matched.withColumn(
-        "_ord", F.struct(F.col("_ord.origin").alias("origin"), F.col("_ord.obs_id").alias("obs_id"),
-                         F.col("_ord.dim").alias("dim"), F.col("_cl_row").alias("cl")))
-    w = Window.partitionBy("sub_id").orderBy("_ord")
-    matched = matched.withColumn("_first", F.row_number().over(w) == 1)
-    matched = _with_columns(matched.drop("_cl_row", *[f"_c_{k}" for k in keys]), EVENT_COLUMNS)
-
-    only = r.join(left, cond, "left_anti")
-    seen = left.select(F.col("sub_id").alias("_seen_sub")).distinct()
-    only = only.join(seen, only["_c_sub_id"] == seen["_seen_sub"], "left")
-    only = only.select(
-        *[F.col(f"_c_{k}").alias(k) for k in keys], *extra,
-        _ord(ORIGIN_CHECKLIST_ONLY, F.lit(None), F.lit(None).cast(_DIM_TYPE), F.col("_cl_row")).alias("_ord"),
-        F.col("_seen_sub").isNull().alias("_first"))
-    only = _with_columns(only, EVENT_COLUMNS)
-    return matched.unionByName(only)
+    from_left = F.col("_ord").isNotNull()
+    out = []
+    for name, typ in EVENT_COLUMNS:
+        if name in keys:
+            col = F.coalesce(F.col(name), F.col(f"_c_{name}"))
+        elif name in extra:
+            col = F.col(name)
+        elif name in left.columns:
+            col = F.col(name)
+        else:
+            col = F.lit(None)
+        out.append(col.cast(typ).alias(name))
+    ord_ = F.when(from_left, F.struct(F.col("_ord.origin").alias("origin"), F.col("_ord.obs_id").alias("obs_id"),
+                                      F.col("_ord.dim").alias("dim"), F.col("_cl_row").alias("cl"))) \
+        .otherwise(_ord(ORIGIN_CHECKLIST_ONLY, F.lit(None), F.lit(None).cast(_DIM_TYPE), F.col("_cl_row")))
+    first = F.when(from_left, F.col("_first")).otherwise(F.col("_seen_sub").isNull())
+    return j.select(*out, ord_.alias("_ord"), first.alias("_first"))
 
 
 def event_columns(df: DataFrame) -> DataFrame:

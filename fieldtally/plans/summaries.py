@@ -16,7 +16,8 @@ from fieldtally.plans import contests as K
 from fieldtally.plans.pipeline import EventRun
 from fieldtally.plans.prepare import block_dimension, new_participants
 
-_ZERO_HOURS = F.lit(0).cast(EXACT_HOURS_TYPE)
+def _zero_hours():
+    return F.lit(0).cast(EXACT_HOURS_TYPE)
 
 
 def species_summary_per_project(observations: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def hourly_activity(checklists: DataFrame, cfg: EventConfig | None = None) -> Da
     return (d.withColumn("hour", F.date_trunc("hour", "obs_start").cast("timestamp_ntz"))
             .groupBy("proj_id", "hour").agg(
                 F.count_distinct("sub_id").alias("checklists"), F.count_distinct("user_id").alias("users"),
-                sum_or_zero(exact_hours("duration_hrs"), _ZERO_HOURS).cast("double").alias("hours"),
+                sum_or_zero(exact_hours("duration_hrs"), _zero_hours()).cast("double").alias("hours"),
                 F.count_distinct(F.when(F.col("nocturnal") == 1, F.col("sub_id"))).alias("nocturnal")))
 
 
@@ -162,8 +163,8 @@ def event_effort_per_block(run: EventRun) -> DataFrame:
     night = F.when(F.col("nocturnal") == 1, exact_hours("duration_hrs"))
     return e.groupBy("block").agg(
         F.count(F.lit(1)).alias("checklists"),
-        sum_or_zero(exact_hours("duration_hrs"), _ZERO_HOURS).cast("double").alias("hours"),
-        sum_or_zero(night, _ZERO_HOURS).cast("double").alias("nocturnal_hours"),
+        sum_or_zero(exact_hours("duration_hrs"), _zero_hours()).cast("double").alias("hours"),
+        sum_or_zero(night, _zero_hours()).cast("double").alias("nocturnal_hours"),
         F.count_distinct("user_id").alias("users"))
 
 
