@@ -8,6 +8,7 @@ from fieldtally.sources.tables import (
     load_inputs,
     read_table,
     schema_report,
+    with_row_order,
 )
 from fieldtally.sources.sinks import write_report_csv, write_year_partition
 
@@ -19,6 +20,7 @@ __all__ = [
     "load_inputs",
     "read_table",
     "schema_report",
+    "with_row_order",
     "write_report_csv",
     "write_year_partition",
 ]

@@ -109,6 +109,12 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
+def with_row_order(df: DataFrame, position: str, source: str = "memory") -> DataFrame:
+    """Attach the file-order column from an explicit position column (for in-memory tables)."""
+    return df.withColumn(ROW_ORDER, F.struct(F.lit(source).alias("file"),
+                                             F.col(position).cast("bigint").alias("pos"))).drop(position)
+
+
 def load_inputs(spark: SparkSession, root: str, fmt: str = "parquet",
                 year: int | None = None) -> Inputs:
     """Load the seven inputs from ``root``.
