@@ -50,14 +50,15 @@ def exact_hours(col: Column | str) -> Column:
     return c.cast(EXACT_HOURS_TYPE)
 
 
-def ticket_hash(seed: int, label: str, *cols: str) -> Column:
+def ticket_hash(seed: int | Column, label: str, *cols: str) -> Column:
     """Seeded 64-bit hash of a ticket's identifying columns.
 
     Each column is hashed together with its null flag so that NULLs in
     different positions give different hashes. The smallest hash in a group
     is a uniform draw that does not depend on partitioning or row order.
     """
-    parts: list[Column] = [F.lit(int(seed)), F.lit(label)]
+    seed_col = seed if isinstance(seed, Column) else F.lit(int(seed))
+    parts: list[Column] = [seed_col.cast("int"), F.lit(label)]
     for c in cols:
         parts.extend([F.col(c), F.isnull(F.col(c))])
     return F.xxhash64(*parts)

@@ -25,17 +25,22 @@ from fieldtally.plans.contests import eligible_project
 
 
 def observation_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of the observations table at ``path`` (a file or a folder).
+    """Stream the Parquet observations at ``path``: a folder that receives export files, or one file.
 
     The schema is taken from the table once, so the stream never infers it.
     """
-    schema = spark.read.parquet(path).schema
-    parent = path.rstrip("/").rsplit("/", 1)[0]
-    reader = spark.readStream.schema(schema).option("basePath", parent)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A glob lets the same call stream a single exported file or a folder of them.
-    return reader.parquet(path.rstrip("/") + "*")
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    if not single:
+        return reader.parquet(path)
+    # A file stream watches folders; a glob with the parent as base path
+    # streams a single exported file.
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    return reader.option("basePath", parent).parquet(path.rstrip("/") + "*")
 
 
 def _batch_writer(path: str):
