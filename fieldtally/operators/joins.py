@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +17,17 @@ from pyspark.sql import functions as F
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    Only lookup-sized tables are passed here; counting them is cheap. A table
-    over the bound is returned unmarked and joins by shuffle (with adaptive
-    skew handling) instead of being copied to every executor.
+    Only lookup-sized tables are passed here. The lookup is persisted while it
+    is counted, so the count, the broadcast and any other use of it compute it
+    once (a lost cached block is recomputed from its lineage). A table over
+    the bound is released and returned unmarked; it then joins by shuffle,
+    with adaptive skew handling, instead of being copied to every executor.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    df.unpersist()
+    return df
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame,

@@ -82,17 +82,23 @@ class ContestContext:
         self.cfg = cfg
         self.priority_species = priority_species
         self.participants = participants
+        self._species: DataFrame | None = None
+        self._newcomers: DataFrame | None = None
 
     def species_pairs(self) -> DataFrame:
-        pairs = target_species(self.spark, self.priority_species, self.cfg)
-        return bounded_broadcast(pairs, self.cfg.broadcast_row_limit)
+        if self._species is None:
+            pairs = target_species(self.spark, self.priority_species, self.cfg)
+            self._species = bounded_broadcast(pairs, self.cfg.broadcast_row_limit)
+        return self._species
 
     def newcomer_ids(self) -> DataFrame:
         if self.participants is None:
             raise ValueError("the New Atlaser contest needs the participants table")
-        ids = new_participants(self.participants, self.cfg).select(
-            F.col("user_id").alias("_new_user")).distinct()
-        return bounded_broadcast(ids, self.cfg.broadcast_row_limit)
+        if self._newcomers is None:
+            ids = new_participants(self.participants, self.cfg).select(
+                F.col("user_id").alias("_new_user")).distinct()
+            self._newcomers = bounded_broadcast(ids, self.cfg.broadcast_row_limit)
+        return self._newcomers
 
 
 def _apply(df: DataFrame, names: tuple[str, ...], ctx: ContestContext) -> DataFrame:

@@ -20,8 +20,9 @@ from fieldtally.plans.prepare import event_table
 from fieldtally.session import fresh_path
 from fieldtally.sources.tables import Inputs, load_inputs
 
-# Materialised event tables of this process, by session, input root and configuration.
-_EVENT_TABLES: dict[tuple, str] = {}
+# Runs of this process, by session, input folder, format, year and configuration: input
+# tables are taken as unchanged while a session reads them.
+_RUNS: dict[tuple, "EventRun"] = {}
 
 WINNERS_ORDER = ("newcomer", "coded", "zero_hour", "low_effort", "priority_species",
                  "confirmed", "nocturnal")
@@ -36,13 +37,17 @@ class EventRun:
         self.cfg = cfg or EventConfig()
         self._cache_key = cache_key
         self._events: DataFrame | None = None
+        self._context: K.ContestContext | None = None
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, cfg: EventConfig | None = None,
                   fmt: str = "parquet", year: int | None = None) -> "EventRun":
         cfg = cfg or EventConfig()
         key = (spark.sparkContext.applicationId, root, fmt, year, cfg)
-        return cls(spark, load_inputs(spark, root, fmt, year), cfg, cache_key=key)
+        run = _RUNS.get(key)
+        if run is None:
+            run = _RUNS[key] = cls(spark, load_inputs(spark, root, fmt, year), cfg, cache_key=key)
+        return run
 
     # -- event table -----------------------------------------------------------------
     def event_plan(self) -> DataFrame:
@@ -53,19 +58,17 @@ class EventRun:
     def events(self) -> DataFrame:
         """The event table, written once to the shared folder and read back."""
         if self._events is None:
-            path = _EVENT_TABLES.get(self._cache_key) if self._cache_key else None
-            if path is None:
-                path = fresh_path(self.spark, "event_table")
-                self.event_plan().write.mode("errorifexists").parquet(path)
-                if self._cache_key:
-                    _EVENT_TABLES[self._cache_key] = path
+            path = fresh_path(self.spark, "event_table")
+            self.event_plan().write.mode("errorifexists").parquet(path)
             self._events = self.spark.read.parquet(path)
         return self._events
 
     @property
     def context(self) -> K.ContestContext:
-        return K.ContestContext(self.spark, self.cfg, self.inputs.priority_species,
-                                self.inputs.participants)
+        if self._context is None:
+            self._context = K.ContestContext(self.spark, self.cfg, self.inputs.priority_species,
+                                             self.inputs.participants)
+        return self._context
 
     # -- individual contests --------------------------------------------------------
     def pool_with_helpers(self, key: str) -> DataFrame:

@@ -177,8 +177,9 @@ def late_rows_merge(spark, root):
     obs = _table(spark, root, "observations")
     cutoff = F.lit(CONFIG.event_end).cast("timestamp_ntz")
     path = fresh_path(spark, "clean_observations")
-    M.create_clean_table(obs.where(F.col("loaded_at") < cutoff), path)
-    M.merge_rows(spark, path, obs.where(F.col("loaded_at") >= cutoff))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    M.create_clean_table(obs.where(F.col("loaded_at") < cutoff), path, buckets=buckets)
+    M.merge_rows(spark, path, obs.where(F.col("loaded_at") >= cutoff), buckets=buckets)
     return M.read_clean_table(spark, path)
 
 
