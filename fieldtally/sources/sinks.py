@@ -10,7 +10,7 @@ def _csv_writer(df: DataFrame):
             .option("emptyValue", "").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
