@@ -172,3 +172,25 @@ def multi_project_participants(participants: DataFrame, checklists: DataFrame) -
     j = users.join(cl, users["user_id"] == cl["_u"], "left")
     return j.select("user_id", "n_projects", "project_codes",
                     F.coalesce("_cp", F.lit(0)).cast("bigint").alias("checklist_projects"))
+
+
+def priority_block_conflicts(priority_blocks: DataFrame, cfg: EventConfig | None = None) -> DataFrame:
+    """Normalised priority-block ids listed with more than one (state, priority) pair.
+
+    Each distinct pair becomes its own block-dimension row, so every
+    observation in such a block appears once per pair in the event table and
+    can count twice in the contests. Repeated identical rows are not
+    conflicts. ``states`` and ``priorities`` list the distinct values in
+    ascending code-point order (NULL shown as 'NA').
+    """
+    cfg = cfg or EventConfig()
+    pairs = (priority_blocks
+             .select(normalize_block("atlas_block", cfg.block_marker_pattern).alias("block"),
+                     "atlas_block", "state", "priority").distinct())
+    na = F.lit("NA")
+    return (pairs.groupBy("block").agg(
+        F.count_distinct(F.struct("state", "priority")).alias("n_variants"),
+        F.count_distinct("atlas_block").alias("raw_ids"),
+        F.concat_ws(",", F.sort_array(F.collect_set(F.coalesce("state", na)))).alias("states"),
+        F.concat_ws(",", F.sort_array(F.collect_set(F.coalesce("priority", na)))).alias("priorities"))
+        .where(F.col("n_variants") >= 2))

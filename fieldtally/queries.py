@@ -268,6 +268,10 @@ def duplicate_rows_audit(spark, root):
     return audits.duplicate_rows_audit(load_inputs(spark, root))
 
 
+def priority_block_conflicts(spark, root):
+    return audits.priority_block_conflicts(_table(spark, root, "priority_blocks"), CONFIG)
+
+
 def late_arrivals_report(spark, root):
     return audits.late_arrivals_report(_table(spark, root, "observations"), CONFIG)
 
