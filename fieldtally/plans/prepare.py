@@ -25,7 +25,9 @@ checklist merge and the first-row window add no further exchange.
 The result carries two helper columns: ``_ord``, the event-table order
 (observation rows by ``obs_id`` then block-effort file order, then block-only
 rows, then checklist-only rows in checklist file order), and ``_first``, true on
-each ``sub_id``'s first row in that order.
+each ``sub_id``'s first row in that order. ``_ord`` holds only fixed-width
+numbers (origin, obs_id, rank among the block's dimension rows, checklist
+position), so it is cheap to shuffle, sort and store.
 """
 
 from __future__ import annotations
@@ -119,10 +121,7 @@ def _with_columns(df: DataFrame, columns) -> DataFrame:
 
 def _ord(origin: int, obs_id: Column, dim: Column, cl: Column) -> Column:
     return F.struct(F.lit(origin).alias("origin"), obs_id.cast("bigint").alias("obs_id"),
-                    dim.alias("dim"), cl.cast("bigint").alias("cl"))
-
-
-_DIM_TYPE = f"struct<be:{_POS_TYPE},pb:{_POS_TYPE}>"
+                    dim.cast("int").alias("dim"), cl.cast("bigint").alias("cl"))
 
 
 def enrich_observations(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
@@ -138,22 +137,27 @@ def enrich_observations(inputs: Inputs, cfg: EventConfig | None = None) -> DataF
     obs = normalize_block_column(obs, "block", cfg)
     dim = block_dimension(inputs.priority_blocks, inputs.block_effort, cfg)
     dimp = distinct_rows(dim.select("block", "block_effort", "priority", "_dim_ord"), ["_dim_ord"])
-    dimp = dimp.withColumnRenamed("block", "_dim_block")
+    # Only the order among one block's dimension rows matters for the rows of
+    # a checklist (they share the block), so the file positions shrink to a
+    # small rank within the block before they ride along with every row.
+    w = Window.partitionBy("block").orderBy("_dim_ord")
+    dimp = (dimp.withColumn("_dim_rank", F.row_number().over(w)).drop("_dim_ord")
+            .withColumnRenamed("block", "_dim_block"))
     dimp = bounded_broadcast(dimp, cfg.broadcast_row_limit)
 
     enriched = obs.join(dimp, obs["block"].eqNullSafe(dimp["_dim_block"]), "left").drop("_dim_block")
     obs_id = F.col("obs_id") if "obs_id" in enriched.columns else F.lit(None)
     enriched = enriched.withColumn(
-        "_ord", _ord(ORIGIN_OBSERVATION, obs_id, F.col("_dim_ord").cast(_DIM_TYPE), F.lit(None)))
+        "_ord", _ord(ORIGIN_OBSERVATION, obs_id, F.col("_dim_rank"), F.lit(None)))
 
     obs_blocks = obs.select(F.col("block").alias("_seen")).distinct()
     block_only = dimp.join(obs_blocks, dimp["_dim_block"].eqNullSafe(obs_blocks["_seen"]), "left_anti")
     block_only = block_only.select(
         F.col("_dim_block").alias("block"), "block_effort", "priority",
-        _ord(ORIGIN_BLOCK_ONLY, F.lit(None), F.col("_dim_ord").cast(_DIM_TYPE), F.lit(None)).alias("_ord"))
+        _ord(ORIGIN_BLOCK_ONLY, F.lit(None), F.col("_dim_rank"), F.lit(None)).alias("_ord"))
 
     cols = [c for c in EVENT_COLUMNS if c[0] not in ("group_id", "trip_comments")]
-    return _with_columns(enriched.drop("_dim_ord"), cols).unionByName(_with_columns(block_only, cols))
+    return _with_columns(enriched.drop("_dim_rank"), cols).unionByName(_with_columns(block_only, cols))
 
 
 def event_table(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
@@ -169,7 +173,7 @@ def event_table(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
     left = enrich_observations(inputs, cfg).repartition("sub_id").distinct()
     # Observation-side rows precede checklist-only rows, so a sub_id's first
     # event row is its first observation-side row when it has one.
-    w = Window.partitionBy("sub_id").orderBy("_ord")
+    w = Window.partitionBy("sub_id").orderBy("_ord", "block")
     left = left.withColumn("_first", F.row_number().over(w) == 1)
 
     # A checklist's file position only orders checklist-only rows; the least
@@ -214,7 +218,7 @@ def event_table(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
         out.append(col.cast(typ).alias(name))
     ord_ = F.when(from_left, F.struct(F.col("_ord.origin").alias("origin"), F.col("_ord.obs_id").alias("obs_id"),
                                       F.col("_ord.dim").alias("dim"), F.col("_cl_row").alias("cl"))) \
-        .otherwise(_ord(ORIGIN_CHECKLIST_ONLY, F.lit(None), F.lit(None).cast(_DIM_TYPE), F.col("_cl_row")))
+        .otherwise(_ord(ORIGIN_CHECKLIST_ONLY, F.lit(None), F.lit(None), F.col("_cl_row")))
     first = F.when(from_left, F.col("_first")).otherwise(F.col("_seen_sub").isNull())
     return j.select(*out, ord_.alias("_ord"), first.alias("_first"))
 
