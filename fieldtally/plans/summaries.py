@@ -220,3 +220,31 @@ def user_contest_profile(run: EventRun) -> DataFrame:
                       *[n for _, n, _ in _PROFILE_SCORES],
                       F.coalesce("_is_new", F.lit(False)).alias("newcomer"),
                       F.coalesce("_top", F.lit(0)).cast("bigint").alias("top_ten_contests"))
+
+
+# Checklist contests whose every test applies to each checklist's first event row.
+RULE_AUDIT_CONTESTS = ("nocturnal", "low_effort", "zero_hour")
+
+
+def contest_rule_audit(run: EventRun) -> DataFrame:
+    """Per contest, project and eligibility test: how many candidate checklists the test removes.
+
+    Candidates are the first event rows of all checklists of the project. A
+    test removes a checklist when it is not true for it (false or unknown);
+    ``eligible`` is the number passing every test, the pool size. Explains a
+    small or empty pool, test by test.
+    """
+    first = run.events.where(F.col("_first") & F.col("sub_id").isNotNull())
+    parts = []
+    for key in RULE_AUDIT_CONTESTS:
+        c = run.cfg.contest(key)
+        tests = list(c.post)
+        ok = {t: F.coalesce(K.predicate(t, run.cfg), F.lit(False)) for t in tests}
+        every = reduce(lambda a, b: a & b, ok.values())
+        agg = first.groupBy("proj_id").agg(
+            F.count(F.lit(1)).alias("candidates"), F.count_if(every).alias("eligible"),
+            *[F.count_if(~ok[t]).alias(f"_fail_{t}") for t in tests])
+        for t in tests:
+            parts.append(agg.select(F.lit(c.label).alias("contest"), "proj_id", F.lit(t).alias("test"),
+                                    "candidates", F.col(f"_fail_{t}").alias("failing"), "eligible"))
+    return union_all_by_name(parts)

@@ -319,5 +319,9 @@ def confirmed_species_per_block(spark, root):
     return summaries.confirmed_species_per_block(_run(spark, root))
 
 
+def contest_rule_audit(spark, root):
+    return summaries.contest_rule_audit(_run(spark, root))
+
+
 def event_effort_per_block(spark, root):
     return summaries.event_effort_per_block(_run(spark, root))

@@ -79,3 +79,11 @@ def test_winners_report_holds_one_ticket_per_contest_and_project(spark, data_dir
     keys = w.groupBy("contest", "proj_id").count()
     assert keys.where(F.col("count") > 1).count() == 0
     assert w.select("contest").distinct().count() == 7
+
+
+def test_rule_audit_eligible_equals_pool_size(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    audit = {(r["contest"], r["proj_id"]): r["eligible"] for r in Q.contest_rule_audit(spark, root).collect()}
+    sizes = {(r["contest"], r["proj_id"]): r["pool_rows"] for r in Q.pool_size_summary(spark, root).collect()}
+    for (contest, proj), n in audit.items():
+        assert sizes.get((contest, proj), 0) == n
