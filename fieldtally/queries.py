@@ -206,19 +206,17 @@ def live_confirmed_leaderboard_stream(spark, root):
 
 def live_project_activity_stream(spark, root):
     base = fresh_path(spark, "live_activity")
-    q = S.start_project_activity(S.observation_stream(spark, _obs_path(root)), f"{base}/rows",
-                                 f"{base}/progress")
+    q = S.start_project_activity(S.observation_stream(spark, _obs_path(root)), base, f"{base}/progress")
     q.awaitTermination()
-    return S.project_activity(spark, f"{base}/rows")
+    return S.project_activity(spark, base)
 
 
 def live_block_coverage_stream(spark, root):
     base = fresh_path(spark, "live_coverage")
     q = S.start_block_coverage(S.observation_stream(spark, _obs_path(root)),
-                               _table(spark, root, "priority_blocks"), f"{base}/rows",
-                               f"{base}/progress", CONFIG)
+                               _table(spark, root, "priority_blocks"), base, f"{base}/progress", CONFIG)
     q.awaitTermination()
-    return S.block_coverage(spark, f"{base}/rows")
+    return S.block_coverage(spark, base)
 
 
 # -- summaries and audits ---------------------------------------------------------------------

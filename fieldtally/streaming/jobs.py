@@ -6,10 +6,10 @@ Patterns used:
   however late it arrives. The state holds one key per observation; on a
   large cluster use the RocksDB state store provider.
 * The file sink (ingest) is exactly-once through its own commit log.
-* ``foreachBatch`` sinks write each micro-batch into a ``batch_id=N``
-  partition with dynamic partition overwrite, so a replayed batch replaces
-  its own rows. Readers combine the partitions (latest row per key, or an
-  aggregate whose result does not change when a row is repeated).
+* ``foreachBatch`` sinks write each micro-batch's results into a
+  ``batch_id=N`` partition with dynamic partition overwrite, so a replayed
+  batch replaces its own output; readers take each key's latest row.
+  Maintained tables recompute only the keys a batch touched.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldtally.config import EventConfig
 from fieldtally.functions.scalars import normalize_block
 from fieldtally.operators.aggregates import top_k_with_ties
+from fieldtally.operators.joins import bounded_broadcast
 from fieldtally.plans.contests import eligible_project
 
 
@@ -79,7 +80,8 @@ def start_confirmed_leaderboard(stream: DataFrame, priority_blocks: DataFrame, c
     Each trigger writes the counts that changed into ``changelog``.
     """
     cfg = cfg or EventConfig()
-    pb = F.broadcast(_priority_block_ids(priority_blocks, cfg).select("_pb").distinct())
+    pb = bounded_broadcast(_priority_block_ids(priority_blocks, cfg).select("_pb").distinct(),
+                           cfg.broadcast_row_limit)
     rows = stream.where((F.col("category_code") == cfg.confirmed_category) & eligible_project(cfg))
     rows = rows.withColumn("_nb", normalize_block("block", cfg.block_marker_pattern))
     rows = rows.join(pb, rows["_nb"] == pb["_pb"], "left_semi")
@@ -102,42 +104,93 @@ def confirmed_leaderboard_from_changelog(spark: SparkSession, changelog: str,
                       F.lit(cfg.contest("confirmed").label).alias("contest"))
 
 
-def start_project_activity(stream: DataFrame, facts: str, checkpoint: str,
+KEY_BUCKETS = 32
+
+
+def _maintained_writer(rows_path: str, table_path: str, keys: list[str], aggregate,
+                       buckets: int = KEY_BUCKETS):
+    """foreachBatch sink that keeps an aggregate table current.
+
+    Each micro-batch (1) appends its rows to ``rows_path``, partitioned into
+    ``buckets`` hash buckets of the aggregate's key, and (2) recomputes the
+    aggregate for just the keys the batch touched, reading only their
+    buckets, into the ``batch_id=N`` partition of ``table_path``. Aggregates
+    are distinct counts, minima and maxima, so rows repeated by a replayed
+    batch change nothing, and the result partition of a replayed batch is
+    replaced whole.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.withColumn("key_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        batch.write.mode("append").partitionBy("key_bucket").parquet(rows_path)
+        touched = batch.select("key_bucket", *keys).distinct()
+        rows = spark.read.parquet(rows_path)
+        rows = rows.join(F.broadcast(touched.select("key_bucket").distinct()), "key_bucket", "left_semi")
+        rows = rows.join(touched, ["key_bucket", *keys], "left_semi").drop("key_bucket")
+        (aggregate(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table_path))
+    return write
+
+
+def _latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+    """Each key's row from the latest micro-batch that touched it."""
+    t = spark.read.parquet(table_path)
+    values = [c for c in t.columns if c not in keys and c != "batch_id"]
+    latest = t.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
+def _activity(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("proj_id", "window_start").agg(
+        F.count_distinct("sub_id").alias("checklists"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("obs_id").alias("n_obs"), F.max("loaded_at").alias("last_loaded"))
+
+
+def start_project_activity(stream: DataFrame, base: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Fold each new observation into its project and hour, however late it arrives."""
+    """Keep hourly activity per project current as observations arrive, late rows folded in.
+
+    ``base`` receives the folded rows (``rows``) and the maintained table (``hourly``).
+    """
     rows = stream.dropDuplicates(["obs_id"]).select(
         "proj_id", F.window("obs_start", "1 hour").start.cast("timestamp_ntz").alias("window_start"),
         "sub_id", "user_id", "obs_id", "loaded_at")
+    sink = _maintained_writer(f"{base}/rows", f"{base}/hourly", ["proj_id", "window_start"], _activity)
     w = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-         .foreachBatch(_batch_writer(facts)))
+         .foreachBatch(sink))
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
-def project_activity(spark: SparkSession, facts: str) -> DataFrame:
-    """Hourly activity per project from the folded rows."""
-    return spark.read.parquet(facts).groupBy("proj_id", "window_start").agg(
-        F.count_distinct("sub_id").alias("checklists"), F.count_distinct("user_id").alias("users"),
-        F.count_distinct("obs_id").alias("n_obs"), F.max("loaded_at").alias("last_loaded"))
+def project_activity(spark: SparkSession, base: str) -> DataFrame:
+    """The maintained hourly activity table."""
+    return _latest(spark, f"{base}/hourly", ["proj_id", "window_start"])
 
 
-def start_block_coverage(stream: DataFrame, priority_blocks: DataFrame, facts: str,
+def _coverage(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("state", "block").agg(
+        F.min("obs_start").alias("first_start"), F.count_distinct("sub_id").alias("checklists"),
+        F.count_distinct("user_id").alias("users"), F.max("loaded_at").alias("last_loaded"))
+
+
+def start_block_coverage(stream: DataFrame, priority_blocks: DataFrame, base: str,
                          checkpoint: str, cfg: EventConfig | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Record every arriving observation that reaches a priority block."""
+    """Keep, per reached priority block, its first survey, checklists, observers and last load."""
     cfg = cfg or EventConfig()
-    pb = F.broadcast(_priority_block_ids(priority_blocks, cfg))
+    pb = bounded_broadcast(_priority_block_ids(priority_blocks, cfg), cfg.broadcast_row_limit)
     rows = stream.withColumn("_nb", normalize_block("block", cfg.block_marker_pattern))
     rows = rows.join(pb, rows["_nb"] == pb["_pb"]).select(
         "state", F.col("_pb").alias("block"), "obs_start", "sub_id", "user_id", "loaded_at", "obs_id")
-    w = (rows.dropDuplicates(["state", "block", "obs_id"]).writeStream.outputMode("append")
-         .option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(facts)))
+    rows = rows.dropDuplicates(["state", "block", "obs_id"])
+    sink = _maintained_writer(f"{base}/rows", f"{base}/coverage", ["state", "block"], _coverage)
+    w = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+         .foreachBatch(sink))
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
-def block_coverage(spark: SparkSession, facts: str) -> DataFrame:
-    """Per reached priority block: first survey start, checklists, observers, last load."""
-    return spark.read.parquet(facts).groupBy("state", "block").agg(
-        F.min("obs_start").alias("first_start"), F.count_distinct("sub_id").alias("checklists"),
-        F.count_distinct("user_id").alias("users"), F.max("loaded_at").alias("last_loaded"))
+def block_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """The maintained priority-block coverage table."""
+    return _latest(spark, f"{base}/coverage", ["state", "block"])

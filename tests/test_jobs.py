@@ -114,3 +114,21 @@ def test_live_leaderboard_matches_batch_leaderboard(spark, data_dir, scratch):
     live.awaitTermination()
     got = _rows(S.confirmed_leaderboard_from_changelog(spark, f"{scratch}/log"))
     assert got == _rows(Q.live_confirmed_leaderboard_stream(spark, root))
+
+
+def test_maintained_activity_table_over_growing_export(spark, data_dir, scratch):
+    obs = spark.read.parquet(f"{data_dir}/sf0.001/observations.parquet")
+    src = f"{scratch}/export"
+    cut = F.lit("2021-06-27 06:00:00").cast("timestamp_ntz")
+    obs.where(F.col("loaded_at") < cut).write.mode("append").parquet(src)
+    S.start_project_activity(S.observation_stream(spark, src, 1), f"{scratch}/live",
+                             f"{scratch}/progress").awaitTermination()
+    # Later rows arrive, including rows for hours already reported, plus re-sent copies.
+    obs.where(F.col("loaded_at") >= cut).unionByName(obs.limit(40)).write.mode("append").parquet(src)
+    S.start_project_activity(S.observation_stream(spark, src, 1), f"{scratch}/live",
+                             f"{scratch}/progress").awaitTermination()
+    expected = obs.groupBy("proj_id", F.date_trunc("hour", "obs_start").cast("timestamp_ntz")
+                           .alias("window_start")).agg(
+        F.count_distinct("sub_id").alias("checklists"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("obs_id").alias("n_obs"), F.max("loaded_at").alias("last_loaded"))
+    assert _rows(S.project_activity(spark, f"{scratch}/live")) == _rows(expected)
