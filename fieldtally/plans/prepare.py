@@ -17,10 +17,12 @@ Plan shape. The only shuffle of the large tables is one hash partitioning on
 ``sub_id``. Lookups (code map, block dimension) are small, size-checked and
 broadcast, so the hot block that holds a large share of all rows never
 meets a skewed shuffle. Step 4 is a broadcast left join plus an anti join for
-blocks without observations, which equals the full join. Step 5 is a left join
-plus an anti join on co-partitioned inputs, and the first row per checklist
-(``_first``) is computed in the same partitions, so deduplication, the
-checklist merge and the first-row window add no further exchange.
+blocks without observations, which equals the full join. Step 5 is a full
+outer join whose only key is ``sub_id`` (the other shared columns are a
+residual NULL-matching condition), so both inputs stay co-partitioned; the
+first row per checklist (``_first``) is computed in the same partitions before
+the join. Deduplication, the checklist merge and the first-row window add no
+further exchange of the large tables.
 
 The result carries two helper columns: ``_ord``, the event-table order
 (observation rows by ``obs_id`` then block-effort file order, then block-only
