@@ -13,7 +13,8 @@ Steps, in the order the scoring rules define them:
 
 Joins match NULL to NULL and whole repeated rows appear once.
 
-Plan shape. The only shuffle of the large tables is one hash partitioning on
+Plan shape. The large tables are deduplicated with a map-side combine (so
+copies of one row never gather in one task) and then hash-partitioned once on
 ``sub_id``. Lookups (code map, block dimension) are small, size-checked and
 broadcast, so the hot block that holds a large share of all rows never
 meets a skewed shuffle. Step 4 is a broadcast left join plus an anti join for
@@ -21,8 +22,8 @@ blocks without observations, which equals the full join. Step 5 is a full
 outer join whose only key is ``sub_id`` (the other shared columns are a
 residual NULL-matching condition), so both inputs stay co-partitioned; the
 first row per checklist (``_first``) is computed in the same partitions before
-the join. Deduplication, the checklist merge and the first-row window add no
-further exchange of the large tables.
+the join. The checklist merge and the first-row window add no further exchange
+of the large tables.
 
 The result carries two helper columns: ``_ord``, the event-table order
 (observation rows by ``obs_id`` then block-effort file order, then block-only
@@ -165,14 +166,17 @@ def enrich_observations(inputs: Inputs, cfg: EventConfig | None = None) -> DataF
 def event_table(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
     """The event table E with helper columns ``_ord`` and ``_first`` (lazy).
 
-    Observation-side rows and checklists are each hash-partitioned once on
-    ``sub_id``; deduplication, the first-row window and the full outer join
-    to checklists then run inside those partitions without another exchange.
+    Observation-side rows and checklists are each deduplicated (partial
+    aggregation before the exchange) and then hash-partitioned once on
+    ``sub_id``; the first-row window and the full outer join to checklists run
+    inside those partitions without another exchange.
     """
     cfg = cfg or EventConfig()
     # Exact copies of an observation row carry the same ``_ord``, so a plain
-    # distinct (a hash aggregate, no sort) removes them.
-    left = enrich_observations(inputs, cfg).repartition("sub_id").distinct()
+    # distinct (a hash aggregate, no sort) removes them. It runs before the
+    # sub_id exchange and combines copies on the map side, so a row repeated
+    # any number of times never piles up in one task.
+    left = enrich_observations(inputs, cfg).distinct()
     # Observation-side rows precede checklist-only rows, so a sub_id's first
     # event row is its first observation-side row when it has one.
     w = Window.partitionBy("sub_id").orderBy("_ord", "block")
@@ -180,9 +184,9 @@ def event_table(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
 
     # A checklist's file position only orders checklist-only rows; the least
     # position among copies is kept as a bigint so deduplication stays a hash
-    # aggregate.
+    # aggregate, combined on the map side like the observations.
     cl = inputs.checklists.withColumn("_cl_row", row_order(inputs.checklists)["pos"]).drop(ROW_ORDER)
-    cl = distinct_rows(cl.repartition("sub_id"), ["_cl_row"])
+    cl = distinct_rows(cl, ["_cl_row"])
     # Whether the checklist's sub_id has any observation row (a narrow,
     # map-side-deduplicated shuffle of sub_ids), for the first-row flag of
     # checklist-only rows.
