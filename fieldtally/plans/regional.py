@@ -18,6 +18,7 @@ from fieldtally.operators.aggregates import (
     rank_desc_nulls_last,
     sum_or_zero,
 )
+from fieldtally.operators.joins import bounded_broadcast
 from fieldtally.operators.sets import union_all_by_name
 from fieldtally.plans.contests import predicate
 
@@ -69,7 +70,8 @@ def regional_confirmed_exact(events: DataFrame, counts: DataFrame, cfg: EventCon
                         & predicate("complete", cfg))
     per_proj = rows.groupBy("proj_id").agg(F.count(F.lit(1)).alias("_n"))
     states = F.broadcast(_project_states(spark, cfg))
-    c = F.broadcast(counts.select(F.col("state").alias("_cstate"), "n_blocks"))
+    c = bounded_broadcast(counts.select(F.col("state").alias("_cstate"), "n_blocks"),
+                          cfg.broadcast_row_limit)
     j = (per_proj.join(states, "proj_id", "left")
          .join(c, F.col("_state") == F.col("_cstate"), "left"))
     return _metric(j.withColumn("_exact", F.col("_n").cast(_COUNT) / F.col("n_blocks").cast(_COUNT)),

@@ -14,6 +14,7 @@ Patterns used:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -122,14 +123,20 @@ def _maintained_writer(rows_path: str, table_path: str, keys: list[str], aggrega
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.withColumn("key_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-        batch.write.mode("append").partitionBy("key_bucket").parquet(rows_path)
-        touched = batch.select("key_bucket", *keys).distinct()
-        rows = spark.read.parquet(rows_path)
-        rows = rows.join(F.broadcast(touched.select("key_bucket").distinct()), "key_bucket", "left_semi")
-        rows = rows.join(touched, ["key_bucket", *keys], "left_semi").drop("key_bucket")
-        (aggregate(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
+        # The micro-batch is read twice (appended rows, touched keys); keep it
+        # once rather than re-reading the source files.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batch.write.mode("append").partitionBy("key_bucket").parquet(rows_path)
+            touched = batch.select("key_bucket", *keys).distinct()
+            rows = spark.read.parquet(rows_path)
+            rows = rows.join(F.broadcast(touched.select("key_bucket").distinct()), "key_bucket", "left_semi")
+            rows = rows.join(touched, ["key_bucket", *keys], "left_semi").drop("key_bucket")
+            (aggregate(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(table_path))
+        finally:
+            batch.unpersist()
     return write
 
 
