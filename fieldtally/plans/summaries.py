@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.config import EventConfig
@@ -168,6 +168,23 @@ def event_effort_per_block(run: EventRun) -> DataFrame:
         F.count_distinct("user_id").alias("users"))
 
 
+
+def block_champions(run: EventRun, k: int = 3) -> DataFrame:
+    """Per priority block, the observers with the most checklists there; ties at the cut stay.
+
+    Checklists are distinct ``sub_id`` values among the block's event rows
+    (observation and checklist-only rows alike). The distinct count combines
+    map-side on (block, user, checklist), and the rank filter sits right after
+    the window, so Spark keeps at most ``k`` rows (plus ties) per block and
+    input partition before the block shuffle; a block holding a large share of
+    all rows never sends its whole observer list to one task.
+    """
+    e = run.events.where(F.col("sub_id").isNotNull() & K.predicate("priority_block", run.cfg))
+    per_user = e.groupBy("block", "user_id").agg(F.count_distinct("sub_id").alias("checklists"))
+    w = Window.partitionBy("block").orderBy(F.col("checklists").desc())
+    ranked = per_user.withColumn("rank", F.rank().over(w).cast("bigint"))
+    return ranked.where(F.col("rank") <= k).select("block", "user_id", "checklists", "rank")
+
 FLAG_NAMES = {"nocturnal": "nocturnal", "confirmed": "confirmed",
               "priority_species": "priority_species", "low_effort": "low_effort",
               "zero_hour": "zero_hour", "coded": "coded", "newcomer": "newcomer"}

@@ -313,6 +313,10 @@ def unvisited_priority_blocks(spark, root):
     return summaries.unvisited_priority_blocks(_run(spark, root))
 
 
+
+def block_champions(spark, root):
+    return summaries.block_champions(_run(spark, root))
+
 def confirmed_species_per_block(spark, root):
     return summaries.confirmed_species_per_block(_run(spark, root))
 
