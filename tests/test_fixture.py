@@ -103,3 +103,14 @@ def test_missing_state_fails_naming_it(spark):
     counts = X.priority_block_counts(run.inputs.priority_blocks, run.cfg)
     with pytest.raises(ValueError, match="Maine"):
         X.regional_confirmed_exact(run.events, counts, run.cfg, spark)
+
+
+def test_block_champions_count_checklists_and_keep_ties(run):
+    from fieldtally.plans.summaries import block_champions
+    # Checklist-only rows (S11) carry no priority and S03 is in a non-priority block.
+    expected = {("NY1", "u1", 1, 1), ("NY1", "u2", 1, 1), ("NY2", "u1", 1, 1), ("ME1", "u3", 1, 1),
+                ("ME2", "u4", 2, 1), ("MD1", "u5", 1, 1), ("NC1", "u6", 2, 1)}
+    assert {tuple(r) for r in block_champions(run).collect()} == expected
+    # A cut of one still keeps both observers tied in NY1.
+    assert {(r.block, r.user_id) for r in block_champions(run, k=1).where("block = 'NY1'").collect()} \
+        == {("NY1", "u1"), ("NY1", "u2")}
