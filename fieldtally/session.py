@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,11 +12,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Materialised intermediate tables and streaming progress live there so that
-    they survive the loss of any executor.
+    they survive the loss of any executor. A cluster must name the folder; a
+    single-machine (``local``) session without one gets a fresh folder on that
+    machine, which is then shared by everything the session runs.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldtally-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return path.rstrip("/")
