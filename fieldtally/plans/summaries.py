@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldtally.config import EventConfig
 from fieldtally.functions.scalars import EXACT_HOURS_TYPE, exact_hours, normalize_block, ts_literal
 from fieldtally.operators.aggregates import count_distinct_with_null, sum_or_zero
+from fieldtally.operators.joins import bounded_broadcast
 from fieldtally.operators.sets import union_all_by_name
 from fieldtally.plans import contests as K
 from fieldtally.plans.pipeline import EventRun
@@ -104,8 +105,12 @@ def draw_win_probability(run: EventRun) -> DataFrame:
         parts.append(t.groupBy("proj_id", "user_id").agg(F.count(F.lit(1)).alias("tickets"))
                      .select(F.lit(c.label).alias("contest"), "*"))
     per_user = union_all_by_name(parts)
+    # One row per (contest, project): broadcast after a size check, so the
+    # per-user rows are never shuffled by project, a key with few values
+    # where one project may hold most users.
     totals = per_user.groupBy(F.col("contest").alias("_c"), F.col("proj_id").alias("_p")) \
         .agg(F.sum("tickets").alias("pool_tickets"))
+    totals = bounded_broadcast(totals, run.cfg.broadcast_row_limit)
     j = per_user.join(totals, (per_user["contest"] == totals["_c"])
                       & per_user["proj_id"].eqNullSafe(totals["_p"]))
     return j.select("contest", "proj_id", "user_id", "tickets", F.col("pool_tickets").cast("bigint"),
@@ -214,27 +219,34 @@ _PROFILE_SCORES = (("nocturnal", "nocturnal_hours", "double"), ("confirmed", "co
 
 
 def user_contest_profile(run: EventRun) -> DataFrame:
-    """Per user and project: activity, every contest score before the cut, and top-ten count."""
+    """Per user and project: activity, every contest score before the cut, and top-ten count.
+
+    Every part (activity, six contest scores, top-ten count) is already one
+    row per (user, project); the parts are stacked and folded by a single
+    group-by on that key, so the profile costs one exchange for the fold
+    rather than two per joined part. NULL keys group together, as in a
+    NULL-matching join.
+    """
+    keys = ("user_id", "proj_id")
     e = run.events.where(F.col("sub_id").isNotNull())
-    out = e.groupBy("user_id", "proj_id").agg(
+    parts = [e.groupBy(*keys).agg(
         F.count_distinct("sub_id").alias("checklists"),
-        F.count(F.col("obs_id")).alias("observation_rows"))
-    for key, name, typ in _PROFILE_SCORES:
+        F.count(F.col("obs_id")).alias("observation_rows"),
+        F.lit(True).alias("_active"))]
+    for key, name, _ in _PROFILE_SCORES:
         c = run.cfg.contest(key)
-        s = K.scores(run.pool_with_helpers(key), c).select(
-            F.col("user_id").alias("_u"), F.col("proj_id").alias("_p"), F.col("_v").alias(name))
-        out = out.join(s, out["user_id"].eqNullSafe(s["_u"]) & out["proj_id"].eqNullSafe(s["_p"]),
-                       "left").drop("_u", "_p")
-        out = out.withColumn(name, F.coalesce(F.col(name).cast(typ), F.lit(0).cast(typ)))
+        parts.append(K.scores(run.pool_with_helpers(key), c).select(*keys, F.col("_v").alias(name)))
+    parts.append(run.summary().groupBy(*keys).agg(F.count_distinct("contest").alias("_top")))
+    stacked = union_all_by_name(parts)
+    folded = stacked.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in stacked.columns if c not in keys])
+    out = folded.where(F.col("_active"))
     new = new_participants(run.inputs.participants, run.cfg).select(
         F.col("user_id").alias("_nu")).distinct().withColumn("_is_new", F.lit(True))
+    new = bounded_broadcast(new, run.cfg.broadcast_row_limit)
     out = out.join(new, out["user_id"].eqNullSafe(new["_nu"]), "left")
-    top = run.summary().groupBy(F.col("user_id").alias("_tu"), F.col("proj_id").alias("_tp")) \
-        .agg(F.count_distinct("contest").alias("_top"))
-    out = out.join(top, out["user_id"].eqNullSafe(top["_tu"]) & out["proj_id"].eqNullSafe(top["_tp"]),
-                   "left")
-    return out.select("user_id", "proj_id", "checklists", "observation_rows",
-                      *[n for _, n, _ in _PROFILE_SCORES],
+    scores = [F.coalesce(F.col(n).cast(t), F.lit(0).cast(t)).alias(n) for _, n, t in _PROFILE_SCORES]
+    return out.select("user_id", "proj_id", "checklists", "observation_rows", *scores,
                       F.coalesce("_is_new", F.lit(False)).alias("newcomer"),
                       F.coalesce("_top", F.lit(0)).cast("bigint").alias("top_ten_contests"))
 
