@@ -174,6 +174,35 @@ def draw(tickets_df: DataFrame, contest: Contest, seed: int) -> DataFrame:
     return picked.select(*cols, F.lit(contest.label).alias("contest"))
 
 
+
+def draws(tickets: list[tuple[Contest, DataFrame]], seed: int) -> DataFrame:
+    """Every contest's draw in one aggregation: the same winners as ``draw`` per contest.
+
+    Tickets of all contests are stacked with their contest label and the
+    least (hash, tie-break, row) per (contest, project) is taken by one
+    map-side-combined ``min``, so the event table's tickets cross the network
+    once for all draws instead of once per contest. The tie-break struct
+    holds the ticket-identity columns and typed NULLs elsewhere, so it orders
+    exactly as the per-contest tie-break does.
+    """
+    parts = []
+    for contest, t in tickets:
+        cols = [c for c in EVENT_COLUMN_NAMES if c in t.columns]
+        key = ["sub_id"] if checklist_grain(contest) else [c for c in cols if c != "proj_id"]
+        data = [c for c in cols if c != "proj_id"]
+        tiebreak = F.struct(*[(F.col(c) if c in key else F.when(F.lit(False), F.col(c))).alias(c)
+                              for c in data])
+        packed = F.struct(ticket_hash(seed, contest.label, *key).alias("_h"), tiebreak.alias("_t"),
+                          F.struct(*data).alias("_row"))
+        parts.append(t.select(F.lit(contest.label).alias("contest"), "proj_id", packed.alias("_p")))
+    if not parts:
+        raise ValueError("no contests to draw")
+    stacked = reduce(lambda a, b: a.unionByName(b), parts)
+    best = stacked.groupBy("contest", "proj_id").agg(F.min("_p").alias("_best"))
+    cols = [c for c in EVENT_COLUMN_NAMES if c in tickets[0][1].columns]
+    return best.select(*[F.col("proj_id") if c == "proj_id" else F.col("_best._row")[c].alias(c)
+                         for c in cols], "contest")
+
 def contest_pool_frames(events: DataFrame, ctx: ContestContext) -> dict[str, DataFrame]:
     """Pool (with helpers) per contest key."""
     return {c.key: pool_with_helpers(events, c, ctx) for c in ctx.cfg.contests}

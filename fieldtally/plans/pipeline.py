@@ -89,8 +89,10 @@ class EventRun:
 
     # -- reports ----------------------------------------------------------------------
     def winners(self, seed: int | None = None) -> DataFrame:
+        """All draws with one seed, taken together in one aggregation (see ``contests.draws``)."""
+        seed = self.cfg.seed if seed is None else seed
         keys = [k for k in WINNERS_ORDER if k in {c.key for c in self.cfg.contests}]
-        return union_all_by_name([self.draw(k, seed) for k in keys])
+        return K.draws([(self.cfg.contest(k), self.tickets(k)) for k in keys], seed)
 
     def summary(self) -> DataFrame:
         keys = [k for k in SUMMARY_ORDER if self.cfg.contest(k).score is not None]

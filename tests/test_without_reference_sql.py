@@ -87,3 +87,17 @@ def test_rule_audit_eligible_equals_pool_size(spark, data_dir):
     sizes = {(r["contest"], r["proj_id"]): r["pool_rows"] for r in Q.pool_size_summary(spark, root).collect()}
     for (contest, proj), n in audit.items():
         assert sizes.get((contest, proj), 0) == n
+
+
+def test_draws_taken_together_equal_each_contest_drawn_alone(spark, data_dir):
+    from collections import Counter
+
+    from fieldtally.operators.sets import union_all_by_name
+    from fieldtally.plans.pipeline import WINNERS_ORDER, EventRun
+
+    run = EventRun.from_path(spark, f"{data_dir}/odd", Q.CONFIG)
+    for seed in (3, 11):
+        together = run.winners(seed)
+        apart = union_all_by_name([run.draw(k, seed) for k in WINNERS_ORDER])
+        assert together.columns == apart.columns
+        assert Counter(map(tuple, together.collect())) == Counter(map(tuple, apart.collect()))
