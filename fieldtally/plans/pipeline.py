@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.config import EventConfig
-from fieldtally.operators.sets import union_all_by_name
 from fieldtally.plans import contests as K
 from fieldtally.plans import regional as X
 from fieldtally.plans.prepare import event_table
@@ -95,8 +94,9 @@ class EventRun:
         return K.draws([(self.cfg.contest(k), self.tickets(k)) for k in keys], seed)
 
     def summary(self) -> DataFrame:
+        """All leaderboards, ranked together in one aggregation (see ``contests.leaderboards``)."""
         keys = [k for k in SUMMARY_ORDER if self.cfg.contest(k).score is not None]
-        return union_all_by_name([self.leaderboard(k) for k in keys])
+        return K.leaderboards([(self.cfg.contest(k), self.pool_with_helpers(k)) for k in keys], self.cfg)
 
     def regional_metrics(self) -> DataFrame:
         """All three regional metrics, with the exact ratio in ``_exact``."""
