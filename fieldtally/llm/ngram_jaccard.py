@@ -8,10 +8,10 @@ Jaccard similarity; no link between different sets is lost.
    share one of them. Very common shingles are put last in the prefix order, so
    a line or passage that many documents share brings few of them together.
    Equal sets are one node from here on, however many copies there are.
-2. Nodes that share a prefix shingle meet. Groups of two give a pair; in larger
-   groups every node is first paired with the least one. Pairs that pass the
-   signature test are compared exactly, which joins most of a large group of
-   near copies into one component.
+2. Nodes that share a prefix shingle meet; groups with the same members count
+   once. Groups of two give a pair; in larger groups every node is first paired
+   with a few hubs. Pairs that pass the signature test are compared exactly,
+   which joins most of a large group of near copies into one component.
 3. Groups that still hold different components go through signature trees
    (``signature_tree``), which skip node pairs that can't overlap enough or are
    already connected. What is left is compared exactly.
@@ -33,13 +33,19 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.components import connected_components
 from fieldtally.llm.shingles import shingle_sets
-from fieldtally.llm.signature_tree import leaves, level_of, signature, similar_pairs, stacked
+from fieldtally.llm.signature_tree import leaves, level_of, signature, similar_pairs, stacked, words_of
 from fieldtally.llm.tables import small, stored
 
 #: Most nodes of a group that one task compares at once.
 BLOCK = 4096
+#: Random orders that choose the hubs of groups, so that a node meets about as many.
+HUBS = 8
+#: A node's first groups, this many, by which pairs of nodes that share several groups are found once.
+EARLY = 4
+#: Words of the bitmap of group keys that every executor gets; its size is fixed.
+_FILTER_WORDS = 1 << 20
 #: Shingles in at least this share of a task's documents are sent to the end of the prefix order.
-COMMON_SHARE = 0.002
+COMMON_SHARE = 0.0005
 #: Most common shingles that are looked after; the order stays exact whichever they are.
 COMMON_MOST = 100_000
 #: Prefixes hold the lowest hashes, so commonness only matters below this share of the hash range.
@@ -72,7 +78,7 @@ def _common_in_task(size: int):
                     waiting, held = [], 0
         if waiting and held:
             keys, counts = merged()
-        keep = counts >= max(8, COMMON_SHARE * docs)
+        keep = counts >= max(3, COMMON_SHARE * docs)
         yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])],
                                          ["shingle", "documents"])
 
@@ -82,7 +88,7 @@ def _common_in_task(size: int):
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """The most common shingles of the whole corpus, sorted: those that stand out in some task."""
     found = (docs.select("text").mapInArrow(_common_in_task(size), "shingle long, documents long")
-             .groupBy("shingle").agg(F.sum("documents").alias("documents"))
+             .groupBy("shingle").agg(F.sum("documents").alias("documents")).where("documents >= 8")
              .orderBy(F.desc("documents"), "shingle").limit(COMMON_MOST).select("shingle").toPandas())
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -160,19 +166,28 @@ def _may_match(percent: int):
 def _tree_pairs(percent: int):
     """Run signature trees over sorted rows, many groups at a time."""
 
-    def search(key: np.ndarray, rows: dict[str, list]) -> Iterator[pa.RecordBatch]:
-        level = key & 31
+    def search(rows: dict) -> Iterator[pa.RecordBatch]:
+        level = np.maximum(np.frexp(rows["n"].astype(np.float64))[1] - 1, level_of(1))
         for width in np.unique(level):
-            at = np.flatnonzero(level == width)
+            # Sets just above a level also meet the slightly smaller ones below it, with shorter bitmaps.
+            above = (level == width + 1) & (percent * rows["n"] < 100 * 2.0**(width + 1))
+            at = np.flatnonzero((level == width) | above)
             first = np.flatnonzero(np.concatenate(([True], np.any(
                 [rows[c][at][1:] != rows[c][at][:-1] for c in ("key", "i", "j")], axis=0))))
             counts = np.diff(first, append=len(at))
-            bits = stacked([rows["bits"][i] for i in at], (2 << int(width)) // 64)
-            for x, y in similar_pairs(bits, rows["n"][at], rows["label"][at], counts, percent):
-                a, b = rows["node"][at[x]], rows["node"][at[y]]
+            bits = stacked([rows["bits"][i] for i in at], words_of(int(width)))
+            for x, y in similar_pairs(bits, rows["n"][at], rows["label"][at], counts, percent, above[at]):
+                # A pair that also shares an earlier group is left to that one.
+                x, y = at[x], at[y]
+                seen = np.zeros(len(x), bool)
+                for one in early:
+                    for other in early:
+                        seen |= (rows[one][x] == rows[other][y]) & (rows[one][x] < rows["key"][x])
+                a, b = rows["node"][x[~seen]], rows["node"][y[~seen]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    names = ("key", "i", "j", "node", "label", "n")
+    early = [f"early_{k}" for k in range(EARLY)]
+    names = ("key", "i", "j", "node", "label", "n", *early)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -195,10 +210,10 @@ def _tree_pairs(percent: int):
             if sum(b.num_rows for b in held) >= BLOCK:
                 rows, held = whole(False)
                 if len(rows["key"]):
-                    yield from search(rows["key"], rows)
+                    yield from search(rows)
         if held:
             rows, held = whole(True)
-            yield from search(rows["key"], rows)
+            yield from search(rows)
 
     return run
 
@@ -243,35 +258,60 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, perce
     return stored(rows.mapInArrow(_similar(percent), "a long, b long"), "links")
 
 
-def _candidate_pairs(nodes: DataFrame, members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Nodes that alone share a shingle, and each member of a larger group with its least one."""
-    pairs = (groups.where("members = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
-             .union(members.where("node <> low").select("low", "node")).distinct())
+def _possible(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     left, right = (nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"),
                                 F.col("bits").alias(f"bits_{x}")) for x in "ab")
     rows = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
-    return stored(rows.mapInArrow(_may_match(percent), "a long, b long").distinct(), "pairs")
+    return stored(rows.mapInArrow(_may_match(percent), "a long, b long"), "pairs")
 
 
-def _remaining_pairs(nodes: DataFrame, members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs within larger groups that the trees can't rule out and that aren't connected yet."""
-    named = (members.select("key", "members", "node").distinct().join(labels.withColumnRenamed("component", "label"), "node", "left")
-             .withColumn("label", F.coalesce("label", "node")))
-    named = stored(named, "members")
-    mixed = (named.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-             .where("x <> y").select("key"))
+def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Every member of a group with the group's hub, which a few random orders of the nodes settle."""
+    order = F.xxhash64("node", F.pmod("key", F.lit(HUBS)), F.lit(turn))
+    hubs = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node")).alias("hub"))
+    return (members.join(hubs.select("key", F.col("hub.node").alias("hub")), "key").where("node <> hub")
+            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
+
+
+def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The groups that hold different components, with each member's ``label``."""
+    named = stored(members.join(small(labels), "node", "left")
+                   .select("key", "members", "node", F.coalesce("component", "node").alias("label")), "members")
+    mixed = (named.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key"))
+    return named.join(mixed, "key")
+
+
+def _remaining_pairs(nodes: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs within groups that the trees can't rule out and that aren't connected yet."""
+    last = F.lit((1 << 63) - 1)
+    early = [F.coalesce(F.get("keys", F.lit(k)), last).alias(f"early_{k}") for k in range(EARLY)]
+    firsts = mixed.groupBy("node").agg(F.sort_array(F.collect_set("key")).alias("keys")).select("node", *early)
+    names = [f"early_{k}" for k in range(EARLY)]
     # A group of more than BLOCK nodes becomes pairs of blocks; each node goes to every pair with its own.
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    rows = (named.join(mixed, "key").withColumn("own", own)
+    rows = (mixed.withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "label")
-            .join(nodes.select("node", F.col("n_shingles").alias("n"), "bits"), "node")
-            .select("key", "i", "j", "node", "label", "n", "bits"))
+            .join(firsts.join(nodes.select("node", F.col("n_shingles").alias("n"), "bits"), "node"), "node")
+            .select("key", "i", "j", "node", "label", "n", *names, "bits"))
     ordered = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "label", "n", "node")
     return stored(ordered.mapInArrow(_tree_pairs(percent), "a long, b long").distinct(), "pairs")
 
 
+def _filtered(tokens: DataFrame, groups: DataFrame) -> DataFrame:
+    """Drop most tokens outside the groups before they are shuffled, with a bitmap of fixed size."""
+    word, bit = F.pmod("key", F.lit(_FILTER_WORDS)), F.expr("shiftleft(1L, cast(pmod(shiftright(key, 32), 64) as int))")
+    bitmap = groups.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (tokens.join(F.broadcast(bitmap), word == F.col("word")).where(F.col("bits").bitwiseAND(bit) != 0)
+            .select("node", "key"))
+
+
+def _stars(labels: DataFrame) -> DataFrame:
+    """Known components as edges: one from each node."""
+    return labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, text_hash, n_shingles, root`` per row; linked documents share their root."""
     rows = profiles(docs, size, percent)
@@ -279,26 +319,23 @@ def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
     nodes = stored(firsts.groupBy("node").agg(F.first("text_hash").alias("text_hash"),
                                               F.first("n_shingles").alias("n_shingles"),
                                               F.first("bits").alias("bits")), "nodes")
-    # A group's key carries its bitmap length, 2**(level + 1), in the lowest bits. Sets just above a
-    # level also join the groups below it, where slightly smaller partners are.
-    level = F.greatest(F.floor(F.log2("n_shingles") + F.lit(1e-12)).cast("long"), F.lit(level_of(1)).cast("long"))
-    lower = F.greatest(F.floor(F.log2(F.ceil(F.col("n_shingles") * percent / 100)) + F.lit(1e-12)).cast("long"),
-                       F.lit(level_of(1)).cast("long"))
-    tokens = (firsts.select("node", F.explode("prefix").alias("shingle"), F.sequence(lower, level).alias("levels"))
-              .select("node", "shingle", F.explode("levels").alias("level"))
-              .select(F.shiftleft(F.shiftright("shingle", 5), 5).bitwiseOR(F.col("level")).alias("key"), "node"))
-    groups = stored(tokens.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("low"),
-                                              F.max("node").alias("high")).where("low <> high"), "groups")
-    larger = groups.where("members > 2").select("key", "members", "low")
-    members = stored(tokens.join(small(larger), "key"), "members")
-
-    links = _links(docs, nodes, _candidate_pairs(nodes, members, groups, percent), size, percent)
+    tokens = firsts.select("node", F.explode("prefix").alias("key"))
+    mark = F.shiftright(F.xxhash64("node"), 32)
+    groups = stored(tokens.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("low"), F.max("node").alias("high"),
+                                              F.bit_xor("node").alias("mark"), F.sum(mark).alias("marks"))
+                    .where("low <> high").groupBy("members", "low", "high", "mark", "marks").agg(F.min("key").alias("key")), "groups")
+    larger = groups.where("members > 2").select("key", "members")
+    members = stored(_filtered(tokens, larger).join(larger, "key").distinct(), "members")
+
+    pairs = groups.where("members = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
+    links = _links(docs, nodes, _possible(nodes, pairs.union(_hub_pairs(members, 0)).distinct(), percent), size, percent)
     labels = connected_components(links)
-    more = _remaining_pairs(nodes, members, labels, percent).join(links, ["a", "b"], "left_anti")
-    more = _links(docs, nodes, more, size, percent)
-    # The first links are kept as stars: one edge from each node to its component.
-    edges = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
-    labels = connected_components(edges)
+    # A second turn of hubs reaches most near copies that the first ones were too far from.
+    mixed = stored(_mixed(members, labels), "mixed-groups")
+    more = _links(docs, nodes, _possible(nodes, _hub_pairs(mixed, 1).distinct().join(links, ["a", "b"], "left_anti"), percent), size, percent)
+    labels = connected_components(_stars(labels).union(more))
+    rest = _links(docs, nodes, _remaining_pairs(nodes, _mixed(members, labels), percent), size, percent)
+    labels = connected_components(_stars(labels).union(rest))
 
     # Texts without shingles are spread over made-up roots; they only ever name themselves.
     node = F.when(F.col("n_shingles") == 0, F.xxhash64("doc_id")).otherwise(F.col("node"))

@@ -24,9 +24,14 @@ def level_of(size: int) -> int:
     return max(int(size).bit_length() - 1, 5)
 
 
+def words_of(level: int) -> int:
+    """64-bit words of a bitmap: between four and eight bits per element."""
+    return (8 << level) // 64
+
+
 def signature(hashes: np.ndarray) -> bytes:
-    """The bitmap of a set: between one and two bits per element, 64 at least."""
-    length = 2 << level_of(len(hashes))
+    """The bitmap of a set."""
+    length = 64 * words_of(level_of(len(hashes)))
     bits = np.zeros(length, bool)
     bits[(hashes >> np.uint64(20)) & np.uint64(length - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -61,23 +66,24 @@ class Nodes:
     hidden: np.ndarray
     label_low: np.ndarray
     label_high: np.ndarray
+    guests: np.ndarray
     first_child: np.ndarray | None = None
     children: np.ndarray | None = None
 
     def may_match(self, x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
-        """Whether sets below node x and node y could be similar and aren't known to be connected."""
+        """Whether sets below nodes x and y could be similar, aren't known to be connected and aren't all guests."""
         common = np.bitwise_count(self.bits[x] & self.bits[y]).sum(axis=1, dtype=np.int64)
         most = common + np.minimum(self.hidden[x], self.hidden[y])
         enough = (100 + percent) * most >= percent * (self.low[x] + self.low[y])
         sizes = (100 * self.high[x] >= percent * self.low[y]) & (100 * self.high[y] >= percent * self.low[x])
         known = ((self.label_low[x] == self.label_high[x]) & (self.label_low[y] == self.label_high[y])
                  & (self.label_low[x] == self.label_low[y]))
-        return enough & sizes & ~known
+        return enough & sizes & ~known & ~(self.guests[x] & self.guests[y])
 
 
-def leaves(bits: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Nodes:
+def leaves(bits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, guests: np.ndarray | None = None) -> Nodes:
     hidden = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-    return Nodes(bits, sizes, sizes, hidden, labels, labels)
+    return Nodes(bits, sizes, sizes, hidden, labels, labels, np.zeros(len(sizes), bool) if guests is None else guests)
 
 
 def _grown(below: Nodes, counts: np.ndarray) -> tuple[Nodes, np.ndarray]:
@@ -90,19 +96,21 @@ def _grown(below: Nodes, counts: np.ndarray) -> tuple[Nodes, np.ndarray]:
     up = Nodes(np.bitwise_or.reduceat(below.bits, first, axis=0), np.minimum.reduceat(below.low, first),
                np.maximum.reduceat(below.high, first), np.maximum.reduceat(below.hidden, first),
                np.minimum.reduceat(below.label_low, first), np.maximum.reduceat(below.label_high, first),
-               first, children)
+               np.logical_and.reduceat(below.guests, first), first, children)
     return up, above
 
 
-def similar_pairs(bits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, counts: np.ndarray, percent: int):
+def similar_pairs(bits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, counts: np.ndarray, percent: int,
+                  guests: np.ndarray | None = None):
     """Yield (i, j) index arrays of sets in the same tree that may reach ``percent`` Jaccard similarity.
 
     Rows of one tree are adjacent, ``counts`` of them per tree. Pairs with the
-    same label are left out: they are already known to be connected.
+    same label are left out: they are already known to be connected. So are pairs
+    of ``guests``, which meet elsewhere.
     """
     if not len(sizes):
         return
-    levels = [leaves(bits, sizes, labels)]
+    levels = [leaves(bits, sizes, labels, guests)]
     while counts.max() > 1:
         up, counts = _grown(levels[-1], counts)
         levels.append(up)
