@@ -44,8 +44,8 @@ HUBS = 8
 EARLY = 4
 #: Words of the bitmap of group keys that every executor gets; its size is fixed.
 _FILTER_WORDS = 1 << 20
-#: Shingles in at least this share of a task's documents are sent to the end of the prefix order.
-COMMON_SHARE = 0.0005
+#: Shingles in at least this many documents of a task are sent to the end of the prefix order.
+COMMON = 3
 #: Most common shingles that are looked after; the order stays exact whichever they are.
 COMMON_MOST = 100_000
 #: Prefixes hold the lowest hashes, so commonness only matters below this share of the hash range.
@@ -63,7 +63,8 @@ def _common_in_task(size: int):
             every, weights = every[order], weights[order]
             first = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1])))
             sums = np.add.reduceat(weights, first)
-            keep = sums >= max(2, COMMON_SHARE * docs / 2)
+            # What stands in one of ever more documents can hardly become common.
+            keep = sums > docs // 50_000
             return every[first][keep], sums[keep]
 
         held = 0
@@ -78,7 +79,7 @@ def _common_in_task(size: int):
                     waiting, held = [], 0
         if waiting and held:
             keys, counts = merged()
-        keep = counts >= max(3, COMMON_SHARE * docs)
+        keep = counts >= COMMON
         yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])],
                                          ["shingle", "documents"])
 
