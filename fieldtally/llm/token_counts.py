@@ -119,8 +119,10 @@ class TokenCounter:
         return np.concatenate(sizes), np.concatenate(tokens)
 
 
-#: Workers serve many tasks: they keep the tokenizer and the counts of known words.
-_counter = lru_cache(maxsize=1)(TokenCounter)
+@lru_cache(maxsize=1)
+def _counter(definition: str, words_apart: bool) -> TokenCounter:
+    """Workers serve many tasks: they keep the tokenizer and the counts of known words."""
+    return TokenCounter(definition, words_apart)
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048, words_apart: bool = False) -> DataFrame:
