@@ -58,7 +58,7 @@ def ticket_hash(seed: int | Column, label: str, *cols: str) -> Column:
     is a uniform draw that does not depend on partitioning or row order.
     """
     seed_col = seed if isinstance(seed, Column) else F.lit(int(seed))
-    parts: list[Column] = [seed_col.cast("int"), F.lit(label)]
+    parts: list[Column] = [seed_col.cast("bigint"), F.lit(label)]
     for c in cols:
         parts.extend([F.col(c), F.isnull(F.col(c))])
     return F.xxhash64(*parts)

@@ -17,11 +17,11 @@ from fieldtally.plans import contests as K
 from fieldtally.plans import regional as X
 from fieldtally.plans.prepare import event_table
 from fieldtally.session import fresh_path
-from fieldtally.sources.tables import Inputs, load_inputs
+from fieldtally.sources.tables import Inputs, input_versions, load_inputs
 
-# Runs of this process, by session, input folder, format, year and configuration: input
-# tables are taken as unchanged while a session reads them.
-_RUNS: dict[tuple, "EventRun"] = {}
+# The latest run of this process by session, input folder, format, year and configuration, with the
+# versions of the input files it was built from.
+_RUNS: dict[tuple, tuple[tuple, "EventRun"]] = {}
 
 WINNERS_ORDER = ("newcomer", "coded", "zero_hour", "low_effort", "priority_species",
                  "confirmed", "nocturnal")
@@ -29,23 +29,24 @@ SUMMARY_ORDER = ("coded", "zero_hour", "low_effort", "priority_species", "confir
 
 
 class EventRun:
-    def __init__(self, spark: SparkSession, inputs: Inputs, cfg: EventConfig | None = None,
-                 cache_key: tuple | None = None):
+    def __init__(self, spark: SparkSession, inputs: Inputs, cfg: EventConfig | None = None):
         self.spark = spark
         self.inputs = inputs
         self.cfg = cfg or EventConfig()
-        self._cache_key = cache_key
         self._events: DataFrame | None = None
         self._context: K.ContestContext | None = None
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, cfg: EventConfig | None = None,
                   fmt: str = "parquet", year: int | None = None) -> "EventRun":
+        """The run over the tables under ``root``, shared until any input file changes."""
         cfg = cfg or EventConfig()
         key = (spark.sparkContext.applicationId, root, fmt, year, cfg)
-        run = _RUNS.get(key)
-        if run is None:
-            run = _RUNS[key] = cls(spark, load_inputs(spark, root, fmt, year), cfg, cache_key=key)
+        versions = input_versions(spark, root, fmt)
+        known, run = _RUNS.get(key, (None, None))
+        if known != versions:
+            run = cls(spark, load_inputs(spark, root, fmt, year), cfg)
+            _RUNS[key] = versions, run
         return run
 
     # -- event table -----------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldtally.config import EventConfig
 from fieldtally.plans.pipeline import EventRun
 from fieldtally.sources.sinks import write_report_csv, write_year_partition
-from fieldtally.sources.tables import check_required_columns
+from fieldtally.sources.tables import check_required_columns, load_inputs
 
 
 def winners_report(run: EventRun, seed: int | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def weekend_scoring_job(spark: SparkSession, root: str, out: str, cfg: EventConf
     anything is written. Each report replaces its earlier version whole.
     """
     cfg = cfg or EventConfig()
-    run = EventRun.from_path(spark, root, cfg, fmt)
+    run = EventRun(spark, load_inputs(spark, root, fmt), cfg)
     check_required_columns(run.inputs.as_dict())
     run.events  # build and keep the event table once for the three reports
     write_report_csv(winners_report(run, seed).orderBy("contest", "proj_id"), f"{out}/winners")
@@ -61,11 +61,11 @@ def year_report_rerun(spark: SparkSession, root: str, out: str, year: int,
     used whole. Returns that year's summary rows with a ``year`` column.
     """
     cfg = (cfg or EventConfig()).with_(year=year)
-    run = EventRun.from_path(spark, root, cfg, fmt, year=year)
+    run = EventRun(spark, load_inputs(spark, root, fmt, year), cfg)
     check_required_columns(run.inputs.as_dict())
     y = F.lit(year).cast("int").alias("year")
     summary = summary_report(run).select("*", y)
-    write_year_partition(winners_report(run, seed).select("*", y), f"{out}/winners")
-    write_year_partition(summary, f"{out}/summary")
-    write_year_partition(standings_report(run).select("*", y), f"{out}/standings")
+    write_year_partition(winners_report(run, seed), f"{out}/winners", year)
+    write_year_partition(summary_report(run), f"{out}/summary", year)
+    write_year_partition(standings_report(run), f"{out}/standings", year)
     return summary

@@ -27,6 +27,7 @@ from fieldtally.plans.prepare import (
     translate_codes as _translate,
 )
 from fieldtally.session import fresh_path
+from fieldtally.sources.sinks import write_report_csv
 from fieldtally.sources.tables import check_required_columns, load_inputs, read_table, schema_report
 from fieldtally import streaming as S
 
@@ -37,6 +38,12 @@ def _run(spark: SparkSession, root: str) -> EventRun:
     return EventRun.from_path(spark, root, CONFIG)
 
 
+def _written(report: DataFrame, name: str) -> DataFrame:
+    """Write a report as CSV under the shared folder and return its rows."""
+    write_report_csv(report, fresh_path(report.sparkSession, "reports", name))
+    return report
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
@@ -130,11 +137,11 @@ newcomer_draw = _draw("newcomer")
 
 
 def winners_report(spark, root):
-    return R.winners_report(_run(spark, root))
+    return _written(R.winners_report(_run(spark, root)), "winners")
 
 
 def summary_report(spark, root):
-    return R.summary_report(_run(spark, root))
+    return _written(R.summary_report(_run(spark, root)), "summary")
 
 
 # -- regional contests -----------------------------------------------------------------------
@@ -161,7 +168,7 @@ def regional_points(spark, root):
 
 
 def standings_report(spark, root):
-    return R.standings_report(_run(spark, root))
+    return _written(R.standings_report(_run(spark, root)), "standings")
 
 
 # -- jobs that write --------------------------------------------------------------------------
@@ -177,9 +184,9 @@ def late_rows_merge(spark, root):
     obs = _table(spark, root, "observations")
     cutoff = F.lit(CONFIG.event_end).cast("timestamp_ntz")
     path = fresh_path(spark, "clean_observations")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = M.buckets_for(obs)
     M.create_clean_table(obs.where(F.col("loaded_at") < cutoff), path, buckets=buckets)
-    M.merge_rows(spark, path, obs.where(F.col("loaded_at") >= cutoff), buckets=buckets)
+    M.merge_rows(spark, path, obs.where(F.col("loaded_at") >= cutoff))
     return M.read_clean_table(spark, path)
 
 

@@ -23,10 +23,9 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     _csv_writer(df).mode("overwrite").csv(path)
 
 
-def write_year_partition(df: DataFrame, path: str, year_col: str = "year") -> None:
-    """Write ``df`` under ``path/year=Y``, replacing only the years present in ``df``.
+def write_year_partition(df: DataFrame, path: str, year: int) -> None:
+    """Replace the report of ``year``, ``path/year=Y``, whole, also when ``df`` has no rows.
 
-    Dynamic partition overwrite leaves other years' partitions untouched.
+    Other years' reports stay as they are.
     """
-    (_csv_writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(year_col).csv(path))
+    write_report_csv(df, f"{path}/year={year}")

@@ -115,6 +115,13 @@ def with_row_order(df: DataFrame, position: str, source: str = "memory") -> Data
                                              F.col(position).cast("bigint").alias("pos"))).drop(position)
 
 
+def input_versions(spark: SparkSession, root: str, fmt: str = "parquet") -> tuple:
+    """Path, size and modification time of every input file; no file is opened."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([f"{root}/{t}.{fmt}" for t in INPUT_TABLES]).select("path", "length", "modificationTime"))
+    return tuple(sorted(tuple(r) for r in files.collect()))
+
+
 def load_inputs(spark: SparkSession, root: str, fmt: str = "parquet",
                 year: int | None = None) -> Inputs:
     """Load the seven inputs from ``root``.

@@ -39,10 +39,11 @@ def observation_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
     if not single:
         return reader.parquet(path)
-    # A file stream watches folders; a glob with the parent as base path
-    # streams a single exported file.
-    parent = path.rstrip("/").rsplit("/", 1)[0]
-    return reader.option("basePath", parent).parquet(path.rstrip("/") + "*")
+    # A file stream watches folders; a pattern that only this file's name
+    # matches, with the parent as base path, streams a single exported file.
+    path = path.rstrip("/")
+    parent = path.rsplit("/", 1)[0]
+    return reader.option("basePath", parent).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _batch_writer(path: str):
@@ -98,7 +99,7 @@ def confirmed_leaderboard_from_changelog(spark: SparkSession, changelog: str,
                                          cfg: EventConfig | None = None) -> DataFrame:
     """Current top ``k`` per project from the changelog: each key's latest count."""
     cfg = cfg or EventConfig()
-    log = spark.read.parquet(changelog)
+    log = spark.read.schema("user_id string, proj_id string, n bigint, batch_id bigint").parquet(changelog)
     latest = log.groupBy("user_id", "proj_id").agg(F.max_by("n", "batch_id").alias("_v"))
     top = top_k_with_ties(latest, "proj_id", "_v", cfg.top_k)
     return top.select("user_id", "proj_id", F.col("_v").cast("double").alias("challenge_value"),
@@ -140,9 +141,9 @@ def _maintained_writer(rows_path: str, table_path: str, keys: list[str], aggrega
     return write
 
 
-def _latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the latest micro-batch that touched it."""
-    t = spark.read.parquet(table_path)
+def _latest(spark: SparkSession, table_path: str, keys: list[str], schema: str) -> DataFrame:
+    """Each key's row from the latest micro-batch that touched it; none if no row ever qualified."""
+    t = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_path)
     values = [c for c in t.columns if c not in keys and c != "batch_id"]
     latest = t.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
@@ -172,7 +173,9 @@ def start_project_activity(stream: DataFrame, base: str, checkpoint: str,
 
 def project_activity(spark: SparkSession, base: str) -> DataFrame:
     """The maintained hourly activity table."""
-    return _latest(spark, f"{base}/hourly", ["proj_id", "window_start"])
+    return _latest(spark, f"{base}/hourly", ["proj_id", "window_start"],
+                   "proj_id string, window_start timestamp_ntz, checklists bigint, users bigint, n_obs bigint, "
+                   "last_loaded timestamp_ntz")
 
 
 def _coverage(rows: DataFrame) -> DataFrame:
@@ -200,4 +203,6 @@ def start_block_coverage(stream: DataFrame, priority_blocks: DataFrame, base: st
 
 def block_coverage(spark: SparkSession, base: str) -> DataFrame:
     """The maintained priority-block coverage table."""
-    return _latest(spark, f"{base}/coverage", ["state", "block"])
+    return _latest(spark, f"{base}/coverage", ["state", "block"],
+                   "state string, block string, first_start timestamp_ntz, checklists bigint, users bigint, "
+                   "last_loaded timestamp_ntz")

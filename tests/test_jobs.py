@@ -43,9 +43,9 @@ def test_merge_is_idempotent(spark, data_dir, scratch):
     path = f"{scratch}/clean"
     M.create_clean_table(obs.where(F.col("loaded_at") < cutoff), path, buckets=8)
     batch = obs.where(F.col("loaded_at") >= cutoff)
-    M.merge_rows(spark, path, batch, buckets=8)
+    M.merge_rows(spark, path, batch)
     once = _rows(M.read_clean_table(spark, path))
-    M.merge_rows(spark, path, batch, buckets=8)
+    M.merge_rows(spark, path, batch)
     assert _rows(M.read_clean_table(spark, path)) == once == _rows(obs.distinct())
 
 
@@ -132,3 +132,78 @@ def test_maintained_activity_table_over_growing_export(spark, data_dir, scratch)
         F.count_distinct("sub_id").alias("checklists"), F.count_distinct("user_id").alias("users"),
         F.count_distinct("obs_id").alias("n_obs"), F.max("loaded_at").alias("last_loaded"))
     assert _rows(S.project_activity(spark, f"{scratch}/live")) == _rows(expected)
+
+
+def _copy_inputs(spark, data_dir, root):
+    for t in INPUT_TABLES:
+        spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+
+
+def test_changed_inputs_are_scored_anew(spark, data_dir, scratch):
+    import fieldtally.queries as Q
+
+    root = f"{scratch}/inputs"
+    _copy_inputs(spark, data_dir, root)
+    before = {r["proj_id"]: r[1] for r in Q.standings_report(spark, root).collect()}
+    assert before["EBIRD_ATL_NY"] > 0
+    rest = spark.read.parquet(f"{data_dir}/sf0.001/observations.parquet").where("proj_id <> 'EBIRD_ATL_NY'")
+    rest.write.mode("overwrite").parquet(f"{root}/observations.parquet")
+    changed = Q.nocturnal_pool(spark, root)
+    assert changed.where("proj_id = 'EBIRD_ATL_NY' and obs_id is not null").count() == 0
+    assert _rows(Q.standings_report(spark, root)) != sorted(before.items())
+
+
+def test_stopped_merge_leaves_the_table_as_it_was(spark, data_dir, scratch, monkeypatch):
+    obs = spark.read.parquet(f"{data_dir}/sf0.001/observations.parquet")
+    cutoff = F.lit("2021-06-27 12:00:00").cast("timestamp_ntz")
+    path = f"{scratch}/clean"
+    M.create_clean_table(obs.where(F.col("loaded_at") < cutoff), path, buckets=8)
+    before = _rows(M.read_clean_table(spark, path))
+    batch = obs.where(F.col("loaded_at") >= cutoff)
+    publish = M._publish
+    # The merge stops after some new buckets are written and before they count.
+    monkeypatch.setattr(M, "_publish", lambda rows, touched, *a: publish(rows.where(f"{M.BUCKET} < 4"), touched.limit(0), *a))
+    M.merge_rows(spark, path, batch)
+    monkeypatch.undo()
+    assert _rows(M.read_clean_table(spark, path)) == before
+    M.merge_rows(spark, path, batch)
+    assert _rows(M.read_clean_table(spark, path)) == _rows(obs.distinct())
+
+
+def test_merge_into_an_empty_table(spark, data_dir, scratch):
+    obs = spark.read.parquet(f"{data_dir}/sf0.001/observations.parquet")
+    M.create_clean_table(obs.limit(0), f"{scratch}/clean", buckets=4)
+    assert M.read_clean_table(spark, f"{scratch}/clean").count() == 0
+    M.merge_rows(spark, f"{scratch}/clean", obs)
+    assert _rows(M.read_clean_table(spark, f"{scratch}/clean")) == _rows(obs.distinct())
+
+
+def test_empty_year_replaces_its_old_report(spark, scratch):
+    from fieldtally.sources.sinks import write_year_partition
+
+    rows = spark.createDataFrame([("u1", 1.0)], "user_id string, score double")
+    write_year_partition(rows, f"{scratch}/r", 2020)
+    write_year_partition(rows, f"{scratch}/r", 2021)
+    write_year_partition(rows.limit(0), f"{scratch}/r", 2021)
+    assert [r["year"] for r in _read_csv(spark, f"{scratch}/r").collect()] == [2020]
+
+
+def test_stream_reads_only_the_named_file_and_may_find_nothing(spark, data_dir, scratch):
+    import shutil
+
+    source = f"{data_dir}/sf0.001/observations.parquet"
+    shutil.copy(source, f"{scratch}/observations.parquet")
+    shutil.copy(source, f"{scratch}/observations.parquet.old")
+    stream = S.observation_stream(spark, f"{scratch}/observations.parquet")
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/p").trigger(
+        availableNow=True).start(f"{scratch}/copy").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/copy").count() == spark.read.parquet(source).count()
+    none = spark.read.parquet(f"{data_dir}/sf0.001/priority_blocks.parquet").limit(0)
+    S.start_confirmed_leaderboard(stream, none, f"{scratch}/log", f"{scratch}/progress").awaitTermination()
+    assert S.confirmed_leaderboard_from_changelog(spark, f"{scratch}/log").count() == 0
+
+
+def test_draws_take_64_bit_seeds(spark, data_dir):
+    from fieldtally.plans.pipeline import EventRun
+
+    assert EventRun.from_path(spark, f"{data_dir}/sf0.001").draw("nocturnal", seed=2**31).count() > 0
