@@ -112,6 +112,7 @@ def train(sample: list[tuple], base_rate: float | None = None, dimensions: int =
     # N-grams that hardly any text has would only let the model learn its sample by heart.
     in_texts = np.bincount(np.unique(word * len(labels) + doc) // len(labels), minlength=known)
     common = np.bincount(gram, in_texts[gram_word], BUCKETS) >= LEAST_TEXTS
+    gram_word, gram = gram_word[common[gram]], gram[common[gram]]
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (BUCKETS, dimensions)) * common[:, None]
     softmax = rng.normal(0, 0.1, (dimensions, 2))
@@ -140,7 +141,7 @@ def train(sample: list[tuple], base_rate: float | None = None, dimensions: int =
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold: int = 0,
-                    per_label: int = 3000) -> DataFrame:
+                    per_label: int = 1500) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs(doc_id, text)``.
 
     The model learns from up to ``per_label`` documents of each value of
