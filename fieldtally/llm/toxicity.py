@@ -79,7 +79,7 @@ class ToxicityModel:
         return np.concatenate(out)
 
 
-def train(sample: list[tuple], base_rate: float | None = None, dimensions: int = 8, steps: int = 150,
+def train(sample: list[tuple], base_rate: float | None = None, dimensions: int = 8, steps: int = 120,
           gain: float = 60.0, seed: int = 7) -> ToxicityModel:
     """Fit on (label, text) rows with full-batch Adam steps on embeddings and softmax together.
 
@@ -132,7 +132,7 @@ def train(sample: list[tuple], base_rate: float | None = None, dimensions: int =
         for part, slope, m, v in zip(parts, slopes, first_moment, second_moment):
             m += 0.1 * (slope - m)
             v += 0.01 * (slope**2 - v)
-            part -= 0.03 * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
+            part -= 0.12 * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
     offset = 0.0
     if base_rate:
         there, here = np.clip([base_rate, labels.mean()], 1e-4, 1 - 1e-4)
