@@ -44,6 +44,13 @@ def ts_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def micros(col: Column | str) -> Column:
+    """Microseconds of a zone-less timestamp since 1970, whatever the session's time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = (c - ts_literal("1970-01-01 00:00:00")).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def exact_hours(col: Column | str) -> Column:
     """Cast an hour value to a fixed-point decimal so sums do not depend on row order."""
     c = F.col(col) if isinstance(col, str) else col

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.operators.joins import bounded_broadcast
+
 
 def data_columns(df: DataFrame) -> list[str]:
     """Columns that carry data; helper columns start with an underscore."""
@@ -67,6 +69,22 @@ def rank_desc_nulls_last(df: DataFrame, group: str, value: str, tiebreak: str,
     return df.withColumn(out, F.rank().over(w).cast("bigint"))
 
 
+def rank_all(df: DataFrame, groups: Sequence[str], value: str, broadcast_rows: int) -> DataFrame:
+    """Add every row's ``rank`` by descending ``value`` within its group, with gaps (1, 1, 3).
+
+    The window runs over the distinct values of a group, not over its rows, so a
+    group with most of the rows isn't gathered in one task. ``df`` is read twice.
+    """
+    higher = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*groups, value]
+    ranks = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+             .select(*[F.col(k).alias(f"_of_{k}") for k in keys],
+                     (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).alias("rank")))
+    ranks = bounded_broadcast(ranks, broadcast_rows)
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return df.join(ranks, same).drop(*[f"_of_{k}" for k in keys])
+
+
 def draw_per_group(df: DataFrame, group: str, hash_col: Column,
                    tiebreak: Sequence[str] = ()) -> DataFrame:
     """Pick one row per non-empty group: the one with the least seeded hash.

@@ -160,32 +160,41 @@ def leaderboard(pool_df: DataFrame, contest: Contest, cfg: EventConfig) -> DataF
                       F.lit(contest.label).alias("contest"))
 
 
-
-def leaderboards(pools: list[tuple[Contest, DataFrame]], cfg: EventConfig) -> DataFrame:
-    """Every contest's leaderboard in one aggregation and one window: the rows of ``leaderboard``.
-
-    Each pool row contributes its exact score share (its decimal hours, or 1
-    for a counted row) under its contest label; one group-by sums them per
-    (contest, user, project) and one ``rank() <= k`` window, with Spark's
-    partial per-partition limit before the shuffle, cuts every board.
-    """
+def score_shares(pools: list[tuple[Contest, DataFrame]]) -> DataFrame:
+    """What each pool row adds to its user's score: its exact hours, or 1 for a counted row."""
     parts = []
     for contest, pool_df in pools:
         if contest.score is None:
             raise ValueError(f"contest {contest.label!r} has no leaderboard")
         share = (exact_hours("duration_hrs") if contest.score == "hours"
                  else F.lit(1).cast(EXACT_HOURS_TYPE))
-        parts.append(pool_df.select(F.lit(contest.label).alias("contest"), "user_id", "proj_id",
+        parts.append(pool_df.select(F.lit(contest.label).alias("contest"), "user_id", "proj_id", "sub_id",
                                     share.alias("_s")))
     if not parts:
         raise ValueError("no contests to rank")
-    stacked = reduce(lambda a, b: a.unionByName(b), parts)
-    totals = stacked.groupBy("contest", "user_id", "proj_id").agg(
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def score_totals(pools: list[tuple[Contest, DataFrame]]) -> DataFrame:
+    """Every user's exact score ``_v`` per contest and project, in one aggregation."""
+    return score_shares(pools).groupBy("contest", "user_id", "proj_id").agg(
         sum_or_zero("_s", F.lit(0).cast(EXACT_HOURS_TYPE)).alias("_v"))
+
+
+def top_scores(totals: DataFrame, cfg: EventConfig) -> DataFrame:
+    """The rows of ``score_totals`` within the top ``k`` of their contest and project, ties at the cut kept.
+
+    One ``rank() <= k`` window, with Spark's partial per-partition limit before
+    the shuffle, cuts every board.
+    """
     w = Window.partitionBy("contest", "proj_id").orderBy(F.col("_v").desc())
-    top = totals.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= cfg.top_k)
-    return top.select("user_id", "proj_id", F.col("_v").cast("double").alias("challenge_value"),
-                      "contest")
+    return totals.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= cfg.top_k).drop("_rank")
+
+
+def leaderboards(totals: DataFrame, cfg: EventConfig) -> DataFrame:
+    """Every contest's leaderboard from ``score_totals``: the rows of ``leaderboard``."""
+    return top_scores(totals, cfg).select("user_id", "proj_id", F.col("_v").cast("double").alias("challenge_value"), "contest")
+
 
 def draw(tickets_df: DataFrame, contest: Contest, seed: int) -> DataFrame:
     """One uniformly drawn ticket per project, as its full event row plus ``contest``.

@@ -94,10 +94,18 @@ class EventRun:
         keys = [k for k in WINNERS_ORDER if k in {c.key for c in self.cfg.contests}]
         return K.draws([(self.cfg.contest(k), self.tickets(k)) for k in keys], seed)
 
+    def score_totals(self) -> DataFrame:
+        """Every user's exact score in each contest that has a leaderboard."""
+        keys = [k for k in SUMMARY_ORDER if self.cfg.contest(k).score is not None]
+        return K.score_totals([(self.cfg.contest(k), self.pool_with_helpers(k)) for k in keys])
+
+    def top_scores(self) -> DataFrame:
+        """The summary's lines with their exact values in ``_v``."""
+        return K.top_scores(self.score_totals(), self.cfg)
+
     def summary(self) -> DataFrame:
         """All leaderboards, ranked together in one aggregation (see ``contests.leaderboards``)."""
-        keys = [k for k in SUMMARY_ORDER if self.cfg.contest(k).score is not None]
-        return K.leaderboards([(self.cfg.contest(k), self.pool_with_helpers(k)) for k in keys], self.cfg)
+        return K.leaderboards(self.score_totals(), self.cfg)
 
     def regional_metrics(self) -> DataFrame:
         """All three regional metrics, with the exact ratio in ``_exact``."""

@@ -22,6 +22,19 @@ def winners_report(run: EventRun, seed: int | None = None) -> DataFrame:
     return run.winners(seed)
 
 
+def winner_contacts(run: EventRun, seed: int | None = None) -> DataFrame:
+    """Name and email of every draw's winner beside the winning checklist, for sending the prizes.
+
+    Of several participant rows of one user, the least (name, email) is used.
+    Winners that aren't registered stay, without name and email.
+    """
+    contacts = run.inputs.participants.groupBy(F.col("user_id").alias("_user")).agg(
+        F.min(F.struct("name", "email")).alias("_contact"))
+    winners = run.winners(seed).select("contest", "proj_id", "user_id", "sub_id")
+    return winners.join(contacts, F.col("user_id") == F.col("_user"), "left").select(
+        "contest", "proj_id", "user_id", "sub_id", "_contact.name", "_contact.email")
+
+
 def summary_report(run: EventRun) -> DataFrame:
     """The six leaderboards, each row unchanged with its contest label."""
     return run.summary()

@@ -16,6 +16,8 @@ from fieldtally.operators.sets import union_all_by_name
 from fieldtally.plans import contests as K
 from fieldtally.plans.pipeline import EventRun
 from fieldtally.plans.prepare import block_dimension, new_participants
+from fieldtally.sources.sinks import kept
+
 
 def _zero_hours():
     return F.lit(0).cast(EXACT_HOURS_TYPE)
@@ -104,7 +106,7 @@ def draw_win_probability(run: EventRun) -> DataFrame:
         t = run.tickets(c.key)
         parts.append(t.groupBy("proj_id", "user_id").agg(F.count(F.lit(1)).alias("tickets"))
                      .select(F.lit(c.label).alias("contest"), "*"))
-    per_user = union_all_by_name(parts)
+    per_user = kept(union_all_by_name(parts), "ticket_counts")
     # One row per (contest, project): broadcast after a size check, so the
     # per-user rows are never shuffled by project, a key with few values
     # where one project may hold most users.
@@ -221,23 +223,19 @@ _PROFILE_SCORES = (("nocturnal", "nocturnal_hours", "double"), ("confirmed", "co
 def user_contest_profile(run: EventRun) -> DataFrame:
     """Per user and project: activity, every contest score before the cut, and top-ten count.
 
-    Every part (activity, six contest scores, top-ten count) is already one
-    row per (user, project); the parts are stacked and folded by a single
-    group-by on that key, so the profile costs one exchange for the fold
-    rather than two per joined part. NULL keys group together, as in a
-    NULL-matching join.
+    The contests' pools are scored once; the top ten is cut from those scores.
+    Activity, scores and cuts are stacked and folded by one group-by on (user,
+    project), in which NULL keys group together.
     """
     keys = ("user_id", "proj_id")
-    e = run.events.where(F.col("sub_id").isNotNull())
-    parts = [e.groupBy(*keys).agg(
-        F.count_distinct("sub_id").alias("checklists"),
-        F.count(F.col("obs_id")).alias("observation_rows"),
-        F.lit(True).alias("_active"))]
-    for key, name, _ in _PROFILE_SCORES:
-        c = run.cfg.contest(key)
-        parts.append(K.scores(run.pool_with_helpers(key), c).select(*keys, F.col("_v").alias(name)))
-    parts.append(run.summary().groupBy(*keys).agg(F.count_distinct("contest").alias("_top")))
-    stacked = union_all_by_name(parts)
+    active = run.events.where(F.col("sub_id").isNotNull()).groupBy(*keys).agg(
+        F.count_distinct("sub_id").alias("checklists"), F.count(F.col("obs_id")).alias("observation_rows"),
+        F.lit(True).alias("_active"))
+    totals = kept(run.score_totals(), "score_totals")
+    scores = totals.select(*keys, *[F.when(F.col("contest") == run.cfg.contest(key).label, F.col("_v")).alias(name)
+                                    for key, name, _ in _PROFILE_SCORES])
+    top = K.top_scores(totals, run.cfg).groupBy(*keys).agg(F.count(F.lit(1)).alias("_top"))
+    stacked = active.unionByName(scores, True).unionByName(top, True)
     folded = stacked.groupBy(*keys).agg(
         *[F.max(c).alias(c) for c in stacked.columns if c not in keys])
     out = folded.where(F.col("_active"))
@@ -264,16 +262,13 @@ def contest_rule_audit(run: EventRun) -> DataFrame:
     small or empty pool, test by test.
     """
     first = run.events.where(F.col("_first") & F.col("sub_id").isNotNull())
-    parts = []
-    for key in RULE_AUDIT_CONTESTS:
-        c = run.cfg.contest(key)
-        tests = list(c.post)
-        ok = {t: F.coalesce(K.predicate(t, run.cfg), F.lit(False)) for t in tests}
-        every = reduce(lambda a, b: a & b, ok.values())
-        agg = first.groupBy("proj_id").agg(
-            F.count(F.lit(1)).alias("candidates"), F.count_if(every).alias("eligible"),
-            *[F.count_if(~ok[t]).alias(f"_fail_{t}") for t in tests])
-        for t in tests:
-            parts.append(agg.select(F.lit(c.label).alias("contest"), "proj_id", F.lit(t).alias("test"),
-                                    "candidates", F.col(f"_fail_{t}").alias("failing"), "eligible"))
-    return union_all_by_name(parts)
+    audited = [run.cfg.contest(key) for key in RULE_AUDIT_CONTESTS]
+    passes = {t: F.coalesce(K.predicate(t, run.cfg), F.lit(False)) for c in audited for t in c.post}
+    # All tests are counted in one pass; the few rows per project are then laid out test by test.
+    counts = first.groupBy("proj_id").agg(
+        F.count(F.lit(1)).alias("candidates"), *[F.count_if(~ok).alias(f"_fail_{t}") for t, ok in passes.items()],
+        *[F.count_if(reduce(lambda a, b: a & b, [passes[t] for t in c.post])).alias(f"_all_{c.key}") for c in audited])
+    lines = F.array(*[F.struct(F.lit(c.label).alias("contest"), F.lit(t).alias("test"), F.col(f"_fail_{t}").alias("failing"),
+                               F.col(f"_all_{c.key}").alias("eligible")) for c in audited for t in c.post])
+    return counts.select("proj_id", "candidates", F.inline(lines)).select(
+        "contest", "proj_id", "test", "candidates", "failing", "eligible")

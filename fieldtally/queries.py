@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.config import EventConfig
-from fieldtally.plans import approx, audits, summaries
+from fieldtally.plans import approx, audits, fieldwork, history, summaries
 from fieldtally.plans import merge as M
 from fieldtally.plans import regional as X
 from fieldtally.plans import reports as R
@@ -180,6 +180,18 @@ def year_report_rerun(spark, root):
     return R.year_report_rerun(spark, root, fresh_path(spark, "reports_by_year"), CONFIG.year, CONFIG)
 
 
+def late_data_rescore(spark, root):
+    return history.late_data_rescore(spark, load_inputs(spark, root), fresh_path(spark, "reports"), cfg=CONFIG)
+
+
+def user_rank_history(spark, root):
+    return history.user_rank_history(spark, load_inputs(spark, root), CONFIG)
+
+
+def winner_contacts(spark, root):
+    return R.winner_contacts(_run(spark, root))
+
+
 def late_rows_merge(spark, root):
     obs = _table(spark, root, "observations")
     cutoff = F.lit(CONFIG.event_end).cast("timestamp_ntz")
@@ -328,6 +340,18 @@ def confirmed_species_per_block(spark, root):
     return summaries.confirmed_species_per_block(_run(spark, root))
 
 
+def block_species_evidence(spark, root):
+    return fieldwork.block_species_evidence(_table(spark, root, "observations"), _table(spark, root, "code_map"), CONFIG)
+
+
+def block_species_completeness(spark, root):
+    return fieldwork.block_species_completeness(_table(spark, root, "observations"), CONFIG)
+
+
+def overlapping_effort_audit(spark, root):
+    return fieldwork.overlapping_effort_audit(_run(spark, root))
+
+
 def contest_rule_audit(spark, root):
     return summaries.contest_rule_audit(_run(spark, root))
 

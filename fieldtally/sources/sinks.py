@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fieldtally.session import fresh_path
+
 
 def _csv_writer(df: DataFrame):
     return (df.write.option("header", True).option("nullValue", "NA")
@@ -13,6 +15,13 @@ def _csv_writer(df: DataFrame):
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back, so that several uses compute it once."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Replace the report at ``path`` whole.
 
