@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Spark cuts groups to this many rows before it shuffles them.
-_PER_GROUP = 1000
+#: A label's rows are dealt into parts of which each gives this many, so that a frequent label is spread over tasks.
+_PER_GROUP = 50
 
 
 def fold(key, folds: int):
