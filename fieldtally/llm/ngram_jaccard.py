@@ -24,6 +24,7 @@ the odds that any two are taken as copies are about one in forty.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -260,9 +261,12 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, perce
 
 
 def _possible(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sizes and signatures allow the similarity; bitmaps travel only with pairs of like sizes."""
     left, right = (nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"),
                                 F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    rows = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
+    like = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    rows = (pairs.join(right.select("b", "n_b"), "b").join(left, "a").where(like).join(right.select("b", "bits_b"), "b")
+            .select("a", "b", "n_a", "n_b", "bits_a", "bits_b"))
     return stored(rows.mapInArrow(_may_match(percent), "a long, b long"), "pairs")
 
 
@@ -282,8 +286,23 @@ def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
     return named.join(mixed, "key")
 
 
+def _of_like_size(nodes: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
+    """Members whose group holds another component's node of nearly their size.
+
+    Sizes fall into steps a little wider than the similarity allows two sets to
+    differ, so a node's partners are in its own step or the ones beside it.
+    """
+    step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001))
+    sized = stored(mixed.join(nodes.select("node", step.alias("step")), "node"), "sized-members")
+    near = (sized.select("key", "label", F.explode(F.array(*(F.col("step") + k for k in (-1, 0, 1)))).alias("step"))
+            .groupBy("key", "step").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
+            .select("key", "step"))
+    return stored(sized.join(near, ["key", "step"]).drop("step"), "like-members")
+
+
 def _remaining_pairs(nodes: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
     """Pairs within groups that the trees can't rule out and that aren't connected yet."""
+    mixed = _of_like_size(nodes, mixed, percent)
     last = F.lit((1 << 63) - 1)
     early = [F.coalesce(F.get("keys", F.lit(k)), last).alias(f"early_{k}") for k in range(EARLY)]
     firsts = mixed.groupBy("node").agg(F.sort_array(F.collect_set("key")).alias("keys")).select("node", *early)
