@@ -64,6 +64,10 @@ class Inputs:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
+#: CSV tables without free text: no value holds a line break, so large files are split over tasks.
+SPLIT_CSV_TABLES = ("observations",)
+
+
 def _cast_text_column(name: str) -> F.Column:
     c = F.col(name)
     target = COLUMN_TYPES.get(name)
@@ -97,7 +101,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
         return df
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("inferSchema", False)
-               .option("nullValue", "NA").option("multiLine", True).option("escape", '"')
+               .option("nullValue", "NA").option("escape", '"')
+               .option("multiLine", name not in SPLIT_CSV_TABLES)
                .option("ignoreLeadingWhiteSpace", False)
                .option("ignoreTrailingWhiteSpace", False).csv(path))
         cols = [_cast_text_column(c) for c in raw.columns]

@@ -1,9 +1,11 @@
 """CSV exports read by column name give the same event table and reports as Parquet."""
 
+from pyspark.sql import functions as F
+
 from fieldtally.plans.pipeline import EventRun
 from fieldtally.plans.prepare import event_columns
 from fieldtally.sources.sinks import _csv_writer
-from fieldtally.sources.tables import INPUT_TABLES
+from fieldtally.sources.tables import INPUT_TABLES, read_table
 
 
 def _rows(df):
@@ -21,3 +23,17 @@ def test_csv_inputs_match_parquet_inputs(spark, data_dir, scratch):
     from_csv = EventRun(spark, EventRun.from_path(spark, csv_root, fmt="csv").inputs)
     assert _rows(event_columns(from_csv.events)) == _rows(event_columns(from_parquet.events))
     assert _rows(from_csv.standings()) == _rows(from_parquet.standings())
+
+
+def test_large_observation_csv_is_read_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 20_000, numPartitions=1).selectExpr("id as obs_id", "concat('S', id) as sub_id")
+    _csv_writer(rows).csv(f"{scratch}/split/observations.csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        read = read_table(spark, f"{scratch}/split", "observations", "csv")
+        assert read.select(F.spark_partition_id()).distinct().count() > 1
+        ids = sorted(r.obs_id for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert ids == list(range(20_000))
