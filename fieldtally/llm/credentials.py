@@ -71,22 +71,26 @@ def spans(text: Column, kind: str) -> Column:
 def _linked(scanned: DataFrame) -> DataFrame:
     """Weak parts with complementary parts in their scope, gathered per document."""
     row = ["doc_id", "text_hash"]
-    parts = (scanned.where(F.size("weak") > 0).select(*row, F.explode(F.concat("base", "weak")).alias("span"))
-             .select(*row, "span", F.floor(F.col("span.start") / SCOPE).alias("stretch")).distinct())
-    parts = stored(parts.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1))), "credential-parts")
+    parts = (scanned.where(F.size("weak") > 0).select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_hash",
+                                                      F.explode(F.concat("base", "weak")).alias("span")).distinct())
+    parts = stored(parts, "credential-parts")
+    # Distances run from one part's end to the other's start, so a part is looked up at both of its ends.
+    ends = F.array_distinct(F.array(*(F.floor(F.col(f"span.{end}") / SCOPE) for end in ("start", "end"))))
     rank = F.col("span.rank")
     linked = None
     for kind, groups in COMPLEMENTS.items():
         own = parts.where(rank == ORDER.index(kind))
         for group in groups:
+            around = F.array_distinct(F.flatten(F.transform(ends, lambda s: F.array(s - 1, s, s + 1))))
             near = (parts.where(rank.isin([ORDER.index(k) for k in group]))
-                    .select(*row, F.col("span").alias("other"),
-                            F.explode(F.array(*(F.col("stretch") + d for d in (-1, 0, 1)))).alias("stretch")))
+                    .select(*row, F.col("span").alias("other"), F.explode(around).alias("stretch")))
             apart = F.greatest(F.col("l.span.start") - F.col("r.other.end"), F.col("r.other.start") - F.col("l.span.end"))
             same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in (*row, "stretch")]
             # A stretch of a value doesn't complement itself.
             other = (F.col("r.other.start") >= F.col("l.span.end")) | (F.col("r.other.end") <= F.col("l.span.start"))
-            own = own.alias("l").join(near.alias("r"), [*same, apart <= SCOPE, other], "left_semi")
+            # One group may stand before a long part and the next one after it, so its two rows are made one again.
+            own = (own.select(*row, "span", F.explode(ends).alias("stretch")).alias("l")
+                   .join(near.alias("r"), [*same, apart <= SCOPE, other], "left_semi").select(*row, "span").distinct())
         linked = own if linked is None else linked.unionByName(own)
     return linked.groupBy(*row).agg(F.collect_set("span").alias("linked"))
 

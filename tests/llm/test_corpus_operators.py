@@ -173,6 +173,16 @@ def test_secrets_and_linked_parts(spark):
     assert got[2]["spans"] == f"access:3:23,key:29:69"
 
 
+def test_parts_are_linked_across_long_values(spark):
+    # All credentials here are made up for the test.
+    long, address = "x" * 600, "https://db.example.org"
+    rows = [(1, f"token={long} login=alice {address}"), (2, f"token=abcdefgh1 login={long} {address}"),
+            (3, f"{address} login=alice token={long}"), (4, f"token={long} {'word ' * 41}login=alice {address}")]
+    got = {r["doc_id"]: r for r in credentials.secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1]["spans"] == "assign:0:606,login:607:618,endpoint:619:641"
+    assert {d: r["n_linked"] for d, r in got.items()} == {1: 2, 2: 1, 3: 2, 4: 0}
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs, texts, monkeypatch):
     from tokenizers import Tokenizer
 
