@@ -20,7 +20,7 @@ from fieldtally.llm.tables import stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are in no language: null ones and those without a letter."""
+    """Drop texts that are in no language, null ones and those without a letter; name the language of the others."""
     return identified(docs)
 
 

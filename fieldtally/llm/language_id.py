@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -184,12 +185,20 @@ def languages(docs: DataFrame, folds: int = 3, held_out_fold: int = 1, per_langu
 
 
 def identified(docs: DataFrame, folds: int = 3, held_out_fold: int = 1, per_language: int = 1000) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language, all columns as they are; ``und`` rows go."""
+    """The rows of ``docs`` whose text has a letter; a null ``lang`` becomes the predicted language.
+
+    Given languages and all other columns stay as they are. Where no label could
+    be learned from, a null ``lang`` stays null.
+    """
     model = docs.sparkSession.sparkContext.broadcast(fitted(docs, folds, held_out_fold, per_language))
-    text = docs.columns.index("text")
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([x[0] != UNDETERMINED for x in model.value.predict(batch.column(text))], pa.bool_()))
+            found = list(model.value.predict(batch.column(text)))
+            named = pa.array([None if x[0] == UNDETERMINED else x[0] for x in found], batch.column(lang).type)
+            batch = batch.set_column(lang, batch.schema.field(lang), pc.coalesce(batch.column(lang), named))
+            # Only texts without a letter score 0, whatever the network could learn.
+            yield batch.filter(pa.array([x[1] > 0 for x in found], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

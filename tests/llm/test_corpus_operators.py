@@ -214,6 +214,18 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert len(scores) == 501 and sum(held) / len(held) > 0.9
 
 
+def test_texts_with_letters_stay_and_get_a_language(spark):
+    rng = random.Random(6)
+    made = {"xx": "abcdefg", "yy": "tuvwxyz"}  # two made-up languages of different letters
+    rows = [(i, " ".join("".join(rng.choices(made[lang], k=5)) for _ in range(30)), lang) for i, lang in enumerate(["xx", "yy"] * 60)]
+    odd = [(900, None, None), (901, "123 ...", None), (902, "", "xx")]
+    table = lambda labelled: spark.createDataFrame([(i, t, lang if i % labelled == 0 else None) for i, t, lang in rows] + odd,
+                                                   "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["lang"] for r in language_id.identified(table(3)).collect()} == {i: lang for i, _, lang in rows}
+    unlabelled = table(3).where("doc_id < 900 or text is null or text <> ''").withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"]: r["lang"] for r in language_id.identified(unlabelled).collect()} == {i: None for i, *_ in rows}
+
+
 def test_mixture_meets_its_limits(spark, docs):
     rng = random.Random(4)
     rows = [(i, " ".join(words(rng, 20)), "big" if i % 10 else f"small{i % 3}") for i in range(3000)]
