@@ -63,23 +63,27 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def mixture_plan(docs: DataFrame, repeats: float | None = 2.0, entropy: float | None = None,
                  budget_tokens: int | None = None, seed: int = 0) -> DataFrame:
-    """A row per source: ``source, tokens, weight, epochs, whole, last`` (see ``mixed``).
+    """A row per source: ``source, tokens, weight, epochs, whole, length, last`` (see ``mixed``).
 
     ``epochs`` is how often the source runs through. ``whole`` of them are
     complete; in the next one, documents placed up to ``last`` still fit the budget.
+    An epoch is spread over ``length`` tokens of the mix. A source without tokens
+    has no weight; it runs through once, spread over the whole mix.
     Without ``budget_tokens`` the mix is the smallest that uses every document.
     """
     rows = stored(_documents(docs).select("source", F.col("_own").alias("own"), F.col("_tokens").alias("n")), "mixing")
     totals = stored(rows.groupBy("source").agg(F.sum("n").alias("tokens")), "sources")
     total = totals.agg(F.sum("tokens")).first()[0] or 0
-    sources = totals.withColumn("share", F.greatest("tokens", F.lit(1)) / F.lit(float(max(total, 1))))
+    sources = totals.withColumn("share", F.col("tokens") / F.lit(float(max(total, 1))))
     alpha = exponent(sources, repeats, entropy)
     power = F.pow("share", F.lit(alpha))
-    scale, least = sources.agg(F.sum(power), F.min(power / F.col("share"))).first()
+    filled = F.col("tokens") > 0
+    scale, least = sources.where(filled).agg(F.sum(power), F.min(power / F.col("share"))).first()
     budget = budget_tokens if budget_tokens is not None else (max(total, 1) * scale / least if scale else 0)
-    weight = power / F.lit(scale or 1.0)
-    epochs = F.round(F.lit(float(budget)) * weight / F.greatest("tokens", F.lit(1)), 9)
-    plan = stored(sources.select("source", "tokens", weight.alias("weight"), epochs.alias("epochs"))
+    weight = F.when(filled, power / F.lit(scale or 1.0)).otherwise(0.0)
+    epochs = F.when(filled, F.round(F.lit(float(budget)) * weight / F.col("tokens"), 9)).otherwise(1.0)
+    length = F.when(filled, F.col("tokens") / weight).otherwise(float(budget))
+    plan = stored(sources.select("source", "tokens", weight.alias("weight"), epochs.alias("epochs"), length.alias("length"))
                   .withColumn("whole", F.floor("epochs").cast("long"))
                   .withColumn("quota", (F.col("epochs") - F.col("whole")) * F.col("tokens")), "mixture")
 
@@ -98,14 +102,14 @@ def mixture_plan(docs: DataFrame, repeats: float | None = 2.0, entropy: float |
            .groupBy(F.col("source").alias("s"), "at").agg(F.max(F.when(F.col("upto") <= F.col("quota"), F.col("place"))).alias("place")))
     cut = stored(cut.select("s", F.coalesce("place", F.shiftleft("at", 63 - _BUCKET_BITS) - 1).alias("last")), "quota-cuts")
     return plan.join(small(cut), F.col("source").eqNullSafe(F.col("s")), "left").select(
-        "source", "tokens", "weight", "epochs", "whole", F.coalesce("last", F.lit(-1)).alias("last"))
+        "source", "tokens", "weight", "epochs", "whole", "length", F.coalesce("last", F.lit(-1)).alias("last"))
 
 
 def _appearances(docs: DataFrame, plan: DataFrame, seed: int, block_tokens: int) -> DataFrame:
     plan = small(plan.select(F.struct("*").alias("_plan")))
     epochs = F.sequence(F.lit(0).cast("long"), F.col("_plan.whole"))
     place = F.xxhash64("_own", F.col("_epoch"), F.lit(seed)).bitwiseAND(F.lit(_POSITIVE))
-    run = (F.col("_epoch") + F.col("_place") / F.lit(2.0**63)) * F.col("_plan.tokens") / F.col("_plan.weight")
+    run = (F.col("_epoch") + F.col("_place") / F.lit(2.0**63)) * F.col("_plan.length")
     return (_documents(docs).join(plan, F.col("source").eqNullSafe(F.col("_plan.source")))
             .withColumn("_epoch", F.explode(epochs)).withColumn("_place", place)
             .where((F.col("_epoch") < F.col("_plan.whole")) | (F.col("_place") <= F.col("_plan.last")))
@@ -126,7 +130,8 @@ def mixture_schedule(docs: DataFrame, repeats: float | None = 2.0, entropy: floa
     Blocks hold about ``block_tokens`` tokens, each source with its weight; within
     a block, rows are read in order of ``place``, which is random. Tokens are runs of
     characters other than blanks, tabs and line breaks. Null sources are one
-    source; texts without tokens are used once in every complete epoch.
+    source; texts without tokens are used once in every complete epoch, and just once
+    if their whole source has none.
     """
     plan = mixture_plan(docs, repeats, entropy, budget_tokens, seed)
     rows = docs.select(F.col("doc_id").cast("long"), "text", "source")

@@ -244,6 +244,16 @@ def test_mixture_meets_its_limits(spark, docs):
     assert mixed.columns == docs.columns and {r["doc_id"] for r in mixed.collect()} == {r["doc_id"] for r in docs.collect()}
 
 
+def test_sources_without_tokens_are_used_once(spark):
+    rows = [(i, "some words of text", f"s{i % 2}") for i in range(1000)] + [(2000 + i, [None, "", " \n"][i % 3], "bare") for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    used = mixing.mixture_schedule(table, block_tokens=1000).collect()
+    assert Counter(r["doc_id"] for r in used) == Counter(r[0] for r in rows)
+    assert {r["source"]: r["weight"] for r in used} == {"s0": 0.5, "s1": 0.5, "bare": 0.0}
+    assert {r["block"] for r in used if r["source"] == "bare"} == {0, 1, 2, 3}
+    assert mixing.mixed(table.where("source = 'bare'")).count() == 30
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, "copy" if i < 200 else f"pair {i // 2}" if i < 400 else f"text {i}") for i in range(1003)] + [(None, None), (5000, "")]
     placed = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=10).collect()
