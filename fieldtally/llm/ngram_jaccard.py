@@ -15,6 +15,9 @@ Jaccard similarity; no link between different sets is lost.
 3. Groups that still hold different components go through signature trees
    (``signature_tree``), which skip node pairs that can't overlap enough or are
    already connected. What is left is compared exactly.
+4. Links only run within components. To count them, the texts of a component
+   meet once more and all their sets are compared exactly, in pairs of blocks;
+   only sums leave a task, never the pairs.
 
 A group larger than ``BLOCK`` is dealt out as pairs of blocks, so no task holds
 an unbounded group. A set id is a 64-bit hash: among a billion different texts,
@@ -39,6 +42,11 @@ from fieldtally.llm.tables import small, stored
 
 #: Most nodes of a group that one task compares at once.
 BLOCK = 4096
+#: Most nodes of a component, and most shingles, that a block holds while links are counted.
+COUNTED_NODES = 1024
+COUNTED_SHINGLES = 1 << 20
+#: Columns of the table of nodes and shingles that is multiplied at once.
+_COLUMNS = 2048
 #: Random orders that choose the hubs of groups, so that a node meets about as many.
 HUBS = 8
 #: A node's first groups, this many, by which pairs of nodes that share several groups are found once.
@@ -332,8 +340,65 @@ def _stars(labels: DataFrame) -> DataFrame:
     return labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
 
 
+def _in_common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each set of ``right`` (places in ``sets``)."""
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = holders[shingle] > 1
+    owner, column = owner[shared], (np.cumsum(holders > 1) - 1)[shingle[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)  # whole numbers, exact up to 2**24
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        a, b = np.searchsorted(column, [first, first + _COLUMNS])
+        has = np.zeros((len(sets), min(_COLUMNS, int(column[-1]) + 1 - first)), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def _count_links(size: int, percent: int):
+    """Per node of a pair of blocks, the documents of the linked nodes."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        node, first = np.unique(rows["node"].to_numpy(), return_index=True)
+        rows = rows.take(pa.array(first))
+        own, copies = rows["own"].to_numpy(), rows["copies"].to_numpy()
+        sets = [s for chunk in rows["text"].chunks for s in shingle_sets(chunk, size)]
+        n = np.array([len(s) for s in sets])
+        i, j = rows["i"][0].as_py(), rows["j"][0].as_py()
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        # Jaccard similarity reaches the limit from this many common shingles on.
+        needed = -(-percent * (n[left][:, None] + n[right]) // (100 + percent))
+        links = (_in_common(sets, left, right) >= needed) & (left[:, None] != right)
+        sums = np.zeros(len(node), np.int64)
+        sums[left] = links @ copies[right]
+        if i != j:
+            sums[right] = links.T @ copies[left]
+        return pa.table({"node": node, "n": sums})
+
+    return count
+
+
+def _link_counts(docs: DataFrame, rooted: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node, n_links`` of every node that has copies or links: the other documents that each of its documents is linked with."""
+    row = F.xxhash64("doc_id", "text_hash")
+    nodes = stored(rooted.where("n_shingles > 0").groupBy("root", "node").agg(
+        F.count("*").alias("copies"), F.min(row).alias("row"), F.first("n_shingles").alias("n_shingles")), "component-nodes")
+    blocks = F.ceil(F.greatest(F.count("*") / COUNTED_NODES, F.sum("n_shingles") / COUNTED_SHINGLES)).cast("int")
+    several = stored(nodes.groupBy("root").agg(F.count("*").alias("nodes"), blocks.alias("blocks")).where("nodes > 1").drop("nodes"), "linked-components")
+    wanted = stored(nodes.join(small(several), "root").select(
+        "row", "root", "node", "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own")), "linked-nodes")
+    texts = docs.select(F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row"), "text").join(small(wanted), "row")
+    dealt = (texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "copies", "text"))
+    linked = dealt.groupBy("root", "i", "j").applyInArrow(_count_links(size, percent), "node long, n long")
+    copies = nodes.where("copies > 1").select("node", (F.col("copies") - 1).alias("n"))
+    return stored(linked.union(copies).groupBy("node").agg(F.sum("n").alias("n_links")), "link-counts")
+
+
 def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, root`` per row; linked documents share their root."""
+    """``doc_id, text_hash, n_shingles, node, root`` per row; linked documents share their root."""
     rows = profiles(docs, size, percent)
     firsts = rows.where("prefix is not null")
     nodes = stored(firsts.groupBy("node").agg(F.first("text_hash").alias("text_hash"),
@@ -360,28 +425,31 @@ def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
     # Texts without shingles are spread over made-up roots; they only ever name themselves.
     node = F.when(F.col("n_shingles") == 0, F.xxhash64("doc_id")).otherwise(F.col("node"))
     return (rows.select("doc_id", "text_hash", "n_shingles", node.alias("node")).join(small(labels), "node", "left")
-            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("root")))
+            .select("doc_id", "text_hash", "n_shingles", "node", F.coalesce("component", "node").alias("root")))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text, ...)``.
+    """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs(doc_id, text, ...)``.
 
     Words are runs of characters other than ASCII white space, with A-Z
     lower-cased. A set holds the distinct runs of ``size`` words; a shorter text
     is one shingle. Sets of at least ``percent`` per cent Jaccard similarity are
-    linked; ``component_id`` is the least doc_id that links reach.
+    linked; ``component_id`` is the least doc_id that links reach. ``n_links`` counts
+    the other rows that a row is linked with itself, copies included.
 
     Null, empty and wordless texts have no shingles and stay alone. Repeated
     rows each give a row. A null doc_id never names a component unless the
     component has no other id. Other columns are ignored; an empty table gives
     an empty result.
     """
-    rooted = _rooted(docs, size, percent)
+    rooted = stored(_rooted(docs, size, percent), "rooted")
     names = (rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
-    named = rooted.join(small(stored(names, "component-names")), "root", "left")
-    return named.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-                        .otherwise(F.coalesce("component_id", "doc_id")).alias("component_id"))
+    named = (rooted.join(small(stored(names, "component-names")), "root", "left")
+             .join(small(_link_counts(docs, rooted, size, percent)), "node", "left"))
+    alone = F.col("n_shingles") == 0
+    return named.select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.coalesce("component_id", "doc_id")).alias("component_id"),
+                        F.when(alone, 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"))
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

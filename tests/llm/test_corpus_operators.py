@@ -73,6 +73,17 @@ def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("nodes", [3, 1024])
+def test_links_of_each_document_are_all_counted(spark, texts, monkeypatch, nodes):
+    monkeypatch.setattr(ngram_jaccard, "COUNTED_NODES", nodes)
+    monkeypatch.setattr(ngram_jaccard, "_COLUMNS", 50)
+    sets = [shingles(t) for t in texts]
+    linked = lambda x, y: len(x & y) > 0 and 100 * len(x & y) >= 80 * len(x | y)
+    want = {i: sum(linked(x, y) for k, y in enumerate(sets) if k != i) for i, x in enumerate(sets)}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r["doc_id"]: r["n_links"] for r in ngram_jaccard.near_duplicates(table).collect()} == want
+
+
 def test_one_document_of_each_group_stays(docs, texts):
     _, root = linked_groups(texts)
     kept = ngram_jaccard.without_near_duplicates(docs)
