@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat ten or more consecutive words of the benchmark."""
-    return without_benchmark(docs, table(spark, folder, "benchmark"))
+    """Drop documents that repeat ten or more consecutive words of the benchmark, or consist of a shorter item."""
+    return without_benchmark(docs, table(spark, folder, "benchmark"), short_within=False)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

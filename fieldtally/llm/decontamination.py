@@ -225,14 +225,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     return found.select("doc_id", "n_words", "hit_words", "items", "longest")
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs`` that share no window with the benchmark, all columns as they are."""
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, short_within: bool = True) -> DataFrame:
+    """The rows of ``docs`` that share no window with the benchmark, all columns as they are.
+
+    Without ``short_within``, an item shorter than a window removes only texts that
+    consist of it: a word or two are found in most longer texts by chance.
+    """
     text = docs.columns.index("text")
+
+    def clean_text(n: int, longest: tuple | None) -> bool:
+        return longest is None or not short_within and longest[0] < min(n, window)
+
     for part in _parts(benchmark, window):
 
         def clean(batches: Iterator[pa.RecordBatch], part=part) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array([best is None for *_, best in _scan(batch.column(text), part.value)], pa.bool_()))
+                yield batch.filter(pa.array([clean_text(n, best) for n, *_, best in _scan(batch.column(text), part.value)], pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)
     return docs

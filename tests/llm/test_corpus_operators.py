@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldtally.llm import (credentials, decontamination, language_id, mixing, ngram_jaccard, score_search, sharding,
                             token_counts, toxicity, web_archives, zip_directory)
 from fieldtally.llm.components import connected_components
@@ -123,6 +124,14 @@ def test_benchmark_windows_match_brute_force(spark, docs, texts):
     assert decontamination.without_benchmark(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_short_benchmark_items_remove_only_their_own_text(spark, scratch):
+    passage = " ".join(f"word{i}" for i in range(12))
+    spark.createDataFrame([(1, "Yes"), (2, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, "yes, this is a text of its own"), (2, "yes!"), (3, f"yes {passage[:-7]} ends"), (4, "yes " + passage[:53]), (5, None), (6, "yes yes")]
+    kept = corpus_pipeline.drop_benchmark_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 5, 6]
+
+
 def test_best_matches_are_exact(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(300)] + [(300 + i, [1.0] * 8) for i in range(40)]
