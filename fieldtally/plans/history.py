@@ -12,6 +12,7 @@ from fieldtally.functions.scalars import ts_literal
 from fieldtally.operators.aggregates import distinct_rows, rank_all
 from fieldtally.plans import contests as K
 from fieldtally.plans.pipeline import EventRun
+from fieldtally.plans.regional import in_standings_order
 from fieldtally.sources.sinks import kept, write_report_csv
 from fieldtally.sources.tables import ROW_ORDER, Inputs
 
@@ -66,13 +67,12 @@ def user_rank_history(spark: SparkSession, inputs: Inputs, cfg: EventConfig | No
                          "rank", F.coalesce(left, F.lit(False)).alias("left_top_ten"))
 
 
-def _report_lines(run: EventRun) -> DataFrame:
+def _report_lines(top_scores: DataFrame, standings: DataFrame) -> DataFrame:
     """The lines of the summary and standings reports, their values still exact."""
-    summary = run.top_scores().select(F.lit("summary").alias("report"), "contest", "proj_id", "user_id", "_v")
+    summary = top_scores.select(F.lit("summary").alias("report"), "contest", "proj_id", "user_id", "_v")
     nothing = F.lit(None).cast("string")
-    standings = run.standings().select(F.lit("standings").alias("report"), nothing.alias("contest"), "proj_id",
-                                       nothing.alias("user_id"), F.col("winner").cast("decimal(38,18)").alias("_v"))
-    return summary.union(standings)
+    return summary.union(standings.select(F.lit("standings").alias("report"), nothing.alias("contest"), "proj_id",
+                                          nothing.alias("user_id"), F.col("winner").cast("decimal(38,18)").alias("_v")))
 
 
 def late_data_rescore(spark: SparkSession, inputs: Inputs, out: str, cutoff: str | None = None,
@@ -91,9 +91,11 @@ def late_data_rescore(spark: SparkSession, inputs: Inputs, out: str, cutoff: str
     sides = []
     for given, names in ((early, ("_v", "_none")), (inputs, ("_none", "_v"))):
         run = EventRun(spark, given, cfg)
-        write_report_csv(run.summary(), f"{out}/summary")
-        write_report_csv(run.standings(), f"{out}/standings")
-        lines = _report_lines(run).withColumn("_none", F.lit(None).cast("decimal(38,18)"))
+        top, standings = kept(run.top_scores(), "top_scores"), kept(run.standings(), "standings")
+        # Cutting the top scores again leaves them as they are.
+        write_report_csv(K.leaderboards(top, cfg), f"{out}/summary")
+        write_report_csv(in_standings_order(standings), f"{out}/standings")
+        lines = _report_lines(top, standings).withColumn("_none", F.lit(None).cast("decimal(38,18)"))
         sides.append(lines.select("report", "contest", "proj_id", "user_id",
                                   F.col(names[0]).alias("old"), F.col(names[1]).alias("new")))
     both = sides[0].union(sides[1]).groupBy("report", "contest", "proj_id", "user_id").agg(

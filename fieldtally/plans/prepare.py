@@ -18,7 +18,9 @@ copies of one row never gather in one task) and then hash-partitioned once on
 ``sub_id``. Lookups (code map, block dimension) are small, size-checked and
 broadcast, so the hot block that holds a large share of all rows never
 meets a skewed shuffle. Step 4 is a broadcast left join plus an anti join for
-blocks without observations, which equals the full join. Step 5 is a full
+blocks without observations, which equals the full join. Those block-only rows
+have no ``sub_id``, so they can't match a checklist and are added after step 5;
+shuffled with the others, they would all meet in one task. Step 5 is a full
 outer join whose only key is ``sub_id`` (the other shared columns are a
 residual NULL-matching condition), so both inputs stay co-partitioned; the
 first row per checklist (``_first``) is computed in the same partitions before
@@ -30,7 +32,7 @@ The result carries two helper columns: ``_ord``, the event-table order
 rows, then checklist-only rows in checklist file order), and ``_first``, true on
 each ``sub_id``'s first row in that order. ``_ord`` holds only fixed-width
 numbers (origin, obs_id, rank among the block's dimension rows, checklist
-position), so it is cheap to shuffle, sort and store.
+position over all files), so it is cheap to shuffle, sort and store.
 """
 
 from __future__ import annotations
@@ -49,6 +51,8 @@ ORIGIN_BLOCK_ONLY = 1
 ORIGIN_CHECKLIST_ONLY = 2
 
 _POS_TYPE = "struct<file:string,pos:bigint>"
+#: Rows that one input file may hold before positions of different files would overlap.
+_FILE_ROWS = 1 << 40
 
 
 def row_order(df: DataFrame) -> Column:
@@ -59,6 +63,22 @@ def row_order(df: DataFrame) -> Column:
                     F.lit(0).cast("bigint").alias("pos"))
 
 
+def with_position(df: DataFrame, name: str, cfg: EventConfig) -> DataFrame:
+    """Replace the file-order column by a number that orders rows by file path, then by place in the file.
+
+    Without a file-order column all rows get 0.
+    """
+    if ROW_ORDER not in df.columns:
+        return df.withColumn(name, F.lit(0).cast("bigint"))
+    # One row per input file, so the window over all of them stays small.
+    files = (df.select(F.col(f"{ROW_ORDER}.file").alias("_file")).distinct()
+             .withColumn("_number", F.row_number().over(Window.orderBy("_file"))))
+    files = bounded_broadcast(files, cfg.broadcast_row_limit)
+    place = F.col("_number") * F.lit(_FILE_ROWS) + F.col(f"{ROW_ORDER}.pos")
+    return (df.join(files, df[f"{ROW_ORDER}.file"] == files["_file"], "left")
+            .withColumn(name, place).drop(ROW_ORDER, "_file", "_number"))
+
+
 def translate_codes(observations: DataFrame, code_map: DataFrame,
                     cfg: EventConfig | None = None) -> DataFrame:
     """Add ``PUBLIC``: the public code whose ``INTERNAL`` equals ``breeding_code`` exactly.
@@ -129,13 +149,18 @@ def _ord(origin: int, obs_id: Column, dim: Column, cl: Column) -> Column:
 
 def enrich_observations(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
     """Steps 1-4: translated, normalised observations with block effort and priority,
-    plus one row per known block that had no observation.
+    plus one row per known block that had no observation."""
+    observed, block_only = _observed_and_other_blocks(inputs, cfg or EventConfig())
+    return observed.unionByName(block_only)
 
-    Written as a broadcast left join to the (small, size-checked) block
-    dimension plus an anti join for block-only rows, which equals the full
-    join but never shuffles the observations by block.
+
+def _observed_and_other_blocks(inputs: Inputs, cfg: EventConfig) -> tuple[DataFrame, DataFrame]:
+    """The two parts of step 4: observations with their block's facts, and blocks without observations.
+
+    A broadcast left join to the (small, size-checked) block dimension and an
+    anti join, which together equal the full join but never shuffle the
+    observations by block.
     """
-    cfg = cfg or EventConfig()
     obs = translate_codes(inputs.observations, inputs.code_map, cfg)
     obs = normalize_block_column(obs, "block", cfg)
     dim = block_dimension(inputs.priority_blocks, inputs.block_effort, cfg)
@@ -160,7 +185,7 @@ def enrich_observations(inputs: Inputs, cfg: EventConfig | None = None) -> DataF
         _ord(ORIGIN_BLOCK_ONLY, F.lit(None), F.col("_dim_rank"), F.lit(None)).alias("_ord"))
 
     cols = [c for c in EVENT_COLUMNS if c[0] not in ("group_id", "trip_comments")]
-    return _with_columns(enriched.drop("_dim_rank"), cols).unionByName(_with_columns(block_only, cols))
+    return _with_columns(enriched.drop("_dim_rank"), cols), _with_columns(block_only, cols)
 
 
 def event_table(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
@@ -176,29 +201,32 @@ def event_table(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
     # distinct (a hash aggregate, no sort) removes them. It runs before the
     # sub_id exchange and combines copies on the map side, so a row repeated
     # any number of times never piles up in one task.
-    left = enrich_observations(inputs, cfg).distinct()
+    observed, block_only = _observed_and_other_blocks(inputs, cfg)
+    left = observed.distinct()
     # Observation-side rows precede checklist-only rows, so a sub_id's first
     # event row is its first observation-side row when it has one.
     w = Window.partitionBy("sub_id").orderBy("_ord", "block")
     left = left.withColumn("_first", F.row_number().over(w) == 1)
 
-    # A checklist's file position only orders checklist-only rows; the least
+    # A checklist's position only orders checklist-only rows; the least
     # position among copies is kept as a bigint so deduplication stays a hash
     # aggregate, combined on the map side like the observations.
-    cl = inputs.checklists.withColumn("_cl_row", row_order(inputs.checklists)["pos"]).drop(ROW_ORDER)
-    cl = distinct_rows(cl, ["_cl_row"])
+    cl = distinct_rows(with_position(inputs.checklists, "_cl_row", cfg), ["_cl_row"])
     # Whether the checklist's sub_id has any observation row (a narrow,
     # map-side-deduplicated shuffle of sub_ids), for the first-row flag of
     # checklist-only rows.
     seen = (inputs.observations.select(F.col("sub_id").alias("_seen_sub")).distinct()
             .repartition("_seen_sub"))
     cl = cl.join(seen, cl["sub_id"] == seen["_seen_sub"], "left")
+    in_order = Window.partitionBy("sub_id").orderBy("_cl_row")
+    cl = (cl.withColumn("_cl_first", F.col("_seen_sub").isNull() & (F.row_number().over(in_order) == 1))
+          .drop("_seen_sub"))
 
     keys = [k for k in CHECKLIST_KEYS if k in left.columns and k in cl.columns]
     if "sub_id" not in keys:
         raise ValueError("checklists and observations must share sub_id")
     extra = [c for c in data_columns(cl) if c not in keys]
-    r = cl.select(*[F.col(k).alias(f"_c_{k}") for k in keys], *extra, "_cl_row", "_seen_sub")
+    r = cl.select(*[F.col(k).alias(f"_c_{k}") for k in keys], *extra, "_cl_row", "_cl_first")
     # sub_id is the only join key, so both sides stay co-partitioned on it
     # (it is never NULL in either input). The other shared columns must match
     # too, NULL matching NULL; they are a residual condition rather than
@@ -225,8 +253,15 @@ def event_table(inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
     ord_ = F.when(from_left, F.struct(F.col("_ord.origin").alias("origin"), F.col("_ord.obs_id").alias("obs_id"),
                                       F.col("_ord.dim").alias("dim"), F.col("_cl_row").alias("cl"))) \
         .otherwise(_ord(ORIGIN_CHECKLIST_ONLY, F.lit(None), F.lit(None), F.col("_cl_row")))
-    first = F.when(from_left, F.col("_first")).otherwise(F.col("_seen_sub").isNull())
-    return j.select(*out, ord_.alias("_ord"), first.alias("_first"))
+    first = F.when(from_left, F.col("_first")).otherwise(F.col("_cl_first"))
+    joined = j.select(*out, ord_.alias("_ord"), first.alias("_first"))
+
+    # Rows without a sub_id have a first row too: the block-only row that comes first.
+    place = F.struct("_ord", "block")
+    least = F.broadcast(block_only.agg(F.min(place).alias("_least")))
+    others = (_with_columns(block_only, EVENT_COLUMNS).join(least, place == F.col("_least"), "left")
+              .withColumn("_first", F.col("_least").isNotNull()).drop("_least"))
+    return joined.unionByName(others)
 
 
 def event_columns(df: DataFrame) -> DataFrame:

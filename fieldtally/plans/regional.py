@@ -113,5 +113,8 @@ def all_regional_metrics(events: DataFrame, priority_blocks: DataFrame, cfg: Eve
 
 def standings(points: DataFrame) -> DataFrame:
     """Total points per project, highest first; ties are not broken."""
-    return (points.groupBy("proj_id").agg(F.sum("points").cast("double").alias("winner"))
-            .orderBy(F.col("winner").desc(), F.col("proj_id")))
+    return in_standings_order(points.groupBy("proj_id").agg(F.sum("points").cast("double").alias("winner")))
+
+
+def in_standings_order(standings: DataFrame) -> DataFrame:
+    return standings.orderBy(F.col("winner").desc(), F.col("proj_id"))

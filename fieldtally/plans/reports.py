@@ -8,12 +8,15 @@ report partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.config import EventConfig
 from fieldtally.plans.pipeline import EventRun
-from fieldtally.sources.sinks import write_report_csv, write_year_partition
+from fieldtally.plans.regional import in_standings_order
+from fieldtally.sources.sinks import kept, write_report_csv, write_year_partition
 from fieldtally.sources.tables import check_required_columns, load_inputs
 
 
@@ -45,6 +48,16 @@ def standings_report(run: EventRun) -> DataFrame:
     return run.standings()
 
 
+def written_once(report: DataFrame, name: str, write: Callable[[DataFrame], None]) -> DataFrame:
+    """Compute a report once, hand its stored rows to ``write`` and return them.
+
+    Stored rows have no order of their own; sort them again where it matters.
+    """
+    rows = kept(report, name)
+    write(rows)
+    return rows
+
+
 def weekend_scoring_job(spark: SparkSession, root: str, out: str, cfg: EventConfig | None = None,
                         seed: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Score the event from the inputs under ``root`` and write the reports under ``out``.
@@ -59,9 +72,8 @@ def weekend_scoring_job(spark: SparkSession, root: str, out: str, cfg: EventConf
     write_report_csv(winners_report(run, seed).orderBy("contest", "proj_id"), f"{out}/winners")
     write_report_csv(summary_report(run).orderBy("contest", "proj_id", F.desc("challenge_value"), "user_id"),
                      f"{out}/summary")
-    standings = standings_report(run)
-    write_report_csv(standings, f"{out}/standings")
-    return standings
+    return written_once(standings_report(run), "standings", lambda rows: write_report_csv(
+        in_standings_order(rows), f"{out}/standings")).transform(in_standings_order)
 
 
 def year_report_rerun(spark: SparkSession, root: str, out: str, year: int,
@@ -77,8 +89,7 @@ def year_report_rerun(spark: SparkSession, root: str, out: str, year: int,
     run = EventRun(spark, load_inputs(spark, root, fmt, year), cfg)
     check_required_columns(run.inputs.as_dict())
     y = F.lit(year).cast("int").alias("year")
-    summary = summary_report(run).select("*", y)
+    summary = written_once(summary_report(run), "summary", lambda rows: write_year_partition(rows, f"{out}/summary", year))
     write_year_partition(winners_report(run, seed), f"{out}/winners", year)
-    write_year_partition(summary_report(run), f"{out}/summary", year)
     write_year_partition(standings_report(run), f"{out}/standings", year)
-    return summary
+    return summary.select("*", y)

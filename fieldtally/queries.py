@@ -40,8 +40,7 @@ def _run(spark: SparkSession, root: str) -> EventRun:
 
 def _written(report: DataFrame, name: str) -> DataFrame:
     """Write a report as CSV under the shared folder and return its rows."""
-    write_report_csv(report, fresh_path(report.sparkSession, "reports", name))
-    return report
+    return R.written_once(report, name, lambda rows: write_report_csv(rows, fresh_path(report.sparkSession, "reports", name)))
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -168,7 +167,7 @@ def regional_points(spark, root):
 
 
 def standings_report(spark, root):
-    return _written(R.standings_report(_run(spark, root)), "standings")
+    return X.in_standings_order(_written(R.standings_report(_run(spark, root)), "standings"))
 
 
 # -- jobs that write --------------------------------------------------------------------------

@@ -107,8 +107,9 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                .option("ignoreTrailingWhiteSpace", False).csv(path))
         cols = [_cast_text_column(c) for c in raw.columns]
         if with_order:
-            cols.append(F.struct(F.col("_metadata.file_path").alias("file"),
-                                 F.monotonically_increasing_id().alias("pos"))
+            # Ordered tables aren't split, so the lower bits number a task's rows in file order.
+            place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+            cols.append(F.struct(F.col("_metadata.file_path").alias("file"), place.alias("pos"))
                         .alias(ROW_ORDER))
         return raw.select(*cols)
     raise ValueError(f"unsupported input format {fmt!r}")

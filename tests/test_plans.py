@@ -6,9 +6,14 @@ repeated any number of times never gathers in a single task.
 """
 
 import re
+from dataclasses import replace
+
+from pyspark.sql import functions as F
 
 from fieldtally.plans.prepare import event_table
-from fieldtally.sources.tables import load_inputs
+from fieldtally.sources.tables import ROW_ORDER, load_inputs
+
+from fixture_tables import fixture_inputs
 
 _PREFIX = re.compile(r"^[\s:+\-]*(\*\(\d+\)\s*)?")
 
@@ -21,10 +26,9 @@ def _operators(df, capsys):
 
 def test_observation_copies_combine_before_the_sub_id_exchange(spark, data_dir, capsys):
     ops = _operators(event_table(load_inputs(spark, f"{data_dir}/sf0.001")), capsys)
-    union = next(i for i, o in enumerate(ops) if o.startswith("Union"))
-    partial, exchange, final, by_sub = ops[union - 1], ops[union - 2], ops[union - 3], ops[union - 4]
+    at = next(i for i, o in enumerate(ops) if o.startswith("Exchange hashpartitioning(") and "obs_id" in o)
+    by_sub, final, partial = ops[at - 2], ops[at - 1], ops[at + 1]
     assert partial.startswith("HashAggregate(") and "functions=[]" in partial
-    assert exchange.startswith("Exchange hashpartitioning(") and "obs_id" in exchange
     assert final.startswith("HashAggregate(")
     assert re.match(r"Exchange hashpartitioning\(sub_id#\d+, \d+\)", by_sub)
 
@@ -36,3 +40,35 @@ def test_checklist_copies_combine_before_any_exchange(spark, data_dir, capsys):
     assert parent.startswith("Exchange hashpartitioning(") and "user_id" in parent
     below = ops[partial + 1:partial + 4]
     assert not any(o.startswith("Exchange") for o in below)
+
+
+
+def test_checklists_of_several_files_keep_their_order(spark, scratch):
+    inputs = fixture_inputs(spark)
+    row = inputs.checklists.drop(ROW_ORDER).limit(1)
+    # Later files are larger, and Spark reads large files first.
+    want = [f"X{k}-{i:03}" for k, n in enumerate((3, 40, 900)) for i in range(n)]
+    for k in range(3):
+        own = F.array(*(F.lit(x) for x in want if x.startswith(f"X{k}")))
+        row.withColumn("sub_id", F.explode(own)).coalesce(1).write.parquet(f"{scratch}/checklists.parquet/{k}")
+    read = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/checklists.parquet")
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos"))
+    events = event_table(replace(inputs, checklists=read.select("*", place.alias(ROW_ORDER))))
+    only = events.where(F.col("_ord.origin") == 2).orderBy("_ord").collect()
+    assert [r["sub_id"] for r in only] == want and all(r["_first"] for r in only)
+
+
+def test_blocks_without_observations_have_one_first_row(spark):
+    inputs = fixture_inputs(spark)
+    blocks = spark.range(1000).selectExpr("concat('B', id) as block", "1.0D as block_effort").repartition(4)
+    events = event_table(replace(inputs, block_effort=blocks)).where("sub_id is null")
+    rows = events.orderBy("_ord", "block").collect()
+    assert len(rows) >= 1000 and [r["_first"] for r in rows] == [True] + [False] * (len(rows) - 1)
+
+
+def test_of_equal_checklist_ids_without_observations_one_row_is_first(spark):
+    inputs = fixture_inputs(spark)
+    row = inputs.checklists.limit(1).withColumn("sub_id", F.lit("X1"))
+    twice = row.unionByName(row.withColumn("user_id", F.lit("another")).withColumn(ROW_ORDER, F.struct(F.lit("z").alias("file"), F.lit(1).cast("bigint").alias("pos"))))
+    rows = event_table(replace(inputs, checklists=twice)).where("sub_id = 'X1'").orderBy("_ord").collect()
+    assert [(r["user_id"] == "another", r["_first"]) for r in rows] == [(False, True), (True, False)]
