@@ -47,6 +47,8 @@ COUNTED_NODES = 1024
 COUNTED_SHINGLES = 1 << 20
 #: Columns of the table of nodes and shingles that is multiplied at once.
 _COLUMNS = 2048
+#: Sets that a hub's set is compared with in one block.
+PARTNERS = 500
 #: Random orders that choose the hubs of groups, so that a node meets about as many.
 HUBS = 8
 #: A node's first groups, this many, by which pairs of nodes that share several groups are found once.
@@ -57,37 +59,50 @@ _FILTER_WORDS = 1 << 20
 COMMON = 3
 #: Most common shingles that are looked after; the order stays exact whichever they are.
 COMMON_MOST = 100_000
+#: Rows of texts or sets that a task turns into its results at once.
+_ROWS = 1000
+#: Shingles that a task counts at once.
+_HELD = 2_000_000
 #: Prefixes hold the lowest hashes, so commonness only matters below this share of the hash range.
 _COUNTED = np.uint64(int(0.35 * 2**64))
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, so few at a time that what is made from them stays small."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(k, _ROWS)
+
+
 def _common_in_task(size: int):
+    """Count shingles in bounded memory: whenever too many are held, the rarest so far are let go."""
+
+    def merged(keys: np.ndarray, counts: np.ndarray, waiting: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        more = np.concatenate(waiting)
+        more.sort()
+        first = np.flatnonzero(np.concatenate(([True], more[1:] != more[:-1])))
+        more, times = more[first], np.diff(first, append=len(more))
+        at = np.minimum(np.searchsorted(keys, more), max(len(keys) - 1, 0))
+        known = keys[at] == more if len(keys) else np.zeros(len(more), bool)
+        counts[at[known]] += times[known]
+        every, sums = np.concatenate([keys, more[~known]]), np.concatenate([counts, times[~known]])
+        if len(every) > _HELD:
+            keep = sums > np.partition(sums, len(sums) - _HELD // 2)[len(sums) - _HELD // 2]
+            every, sums = every[keep], sums[keep]
+        order = np.argsort(every)
+        return every[order], sums[order]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, docs, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, []
-
-        def merged():
-            every = np.concatenate([keys, *waiting])
-            weights = np.concatenate([counts, np.ones(len(every) - len(keys), np.int64)])
-            order = np.argsort(every, kind="stable")
-            every, weights = every[order], weights[order]
-            first = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1])))
-            sums = np.add.reduceat(weights, first)
-            # What stands in one of ever more documents can hardly become common.
-            keep = sums > docs // 50_000
-            return every[first][keep], sums[keep]
-
-        held = 0
+        keys, counts, waiting, held = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), size):
-                own = shingles[:np.searchsorted(shingles, _COUNTED)]
-                waiting.append(own)
-                held += len(own)
-                docs += 1
-                if held > 2_000_000:
-                    keys, counts = merged()
+                waiting.append(shingles[:np.searchsorted(shingles, _COUNTED)].copy())
+                held += len(waiting[-1])
+                if held > _HELD // 4:
+                    keys, counts = merged(keys, counts, waiting)
                     waiting, held = [], 0
-        if waiting and held:
-            keys, counts = merged()
+        if held:
+            keys, counts = merged(keys, counts, waiting)
         keep = counts >= COMMON
         yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])],
                                          ["shingle", "documents"])
@@ -115,7 +130,7 @@ def _profiles(size: int, percent: int, common):
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late, seen = common.value, set()
-        for batch in batches:
+        for batch in _small_batches(batches):
             sizes, nodes, prefixes, bits = [], [], [], []
             for own in shingle_sets(batch.column(2), size):
                 node = set_id(own)
@@ -134,7 +149,7 @@ def _profiles(size: int, percent: int, common):
                     own_order = rare if len(rare) >= length else np.concatenate([rare, own[is_late]])
                 else:
                     own_order = own
-                prefixes.append(own_order[:length].view(np.int64))
+                prefixes.append(own_order[:length].view(np.int64).copy())
                 bits.append(signature(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
@@ -232,7 +247,7 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """Full shingle sets of the wanted nodes, one row each."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small_batches(batches):
             own = [s.tobytes() for s in shingle_sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], ["node", "shingles"])
 
@@ -242,14 +257,22 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def _similar(percent: int):
+    """Compare the first set of each block, its hub's, with the others; rows are sorted by block."""
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        own = np.zeros(0, np.uint64)
+        for batch in _small_batches(batches):
             good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
+            for first, other in zip(batch.column(2).to_pylist(), batch.column(3)):
+                other = np.frombuffer(other.as_buffer(), np.uint64)
+                if first:
+                    own = other.copy()
+                    good.append(False)
+                    continue
+                both = np.concatenate([own, other])
+                both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
+                good.append(100 * common >= percent * (len(own) + len(other) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(
                 pa.array(good, pa.bool_()))
 
@@ -257,14 +280,26 @@ def _similar(percent: int):
 
 
 def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs that are truly similar, compared on their whole sets."""
-    ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    wanted = stored(nodes.select("node", "text_hash").join(small(stored(ends, "ends")), "node")
+    """The pairs that are truly similar, compared on their whole sets.
+
+    Pairs are dealt into blocks of one hub, the end with more pairs, and up to
+    about ``PARTNERS`` others. Each set is sent once to every block that needs it.
+    """
+    ends = stored(pairs.select("a").union(pairs.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("pairs")), "ends")
+    wanted = stored(nodes.select("node", "text_hash").join(small(ends.select("node")), "node")
                     .groupBy("node").agg(F.min("text_hash").alias("text_hash")), "wanted")
     sets = _with_sets(docs, wanted, size)
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    rows = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+    pairs_of = lambda x: small(ends.select(F.col("node").alias(x), F.col("pairs").alias(f"pairs_{x}")))
+    a_first = F.col("pairs_a") >= F.col("pairs_b")
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.greatest("pairs_a", "pairs_b") / PARTNERS))
+    members = stored(pairs.join(pairs_of("a"), "a").join(pairs_of("b"), "b")
+                     .select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("hub"),
+                             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("node"), "pairs_a", "pairs_b")
+                     .select("hub", "node", block.alias("block")), "compared")
+    hubs = members.select("hub", F.col("hub").alias("node"), "block").distinct()
+    rows = (members.withColumn("first", F.lit(False)).unionByName(hubs.withColumn("first", F.lit(True))).join(sets, "node")
+            .repartition("hub", "block").sortWithinPartitions("hub", "block", F.desc("first"))
+            .select("hub", "node", "first", "shingles"))
     return stored(rows.mapInArrow(_similar(percent), "a long, b long"), "links")
 
 
@@ -417,7 +452,7 @@ def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
     labels = connected_components(links)
     # A second turn of hubs reaches most near copies that the first ones were too far from.
     mixed = stored(_mixed(members, labels), "mixed-groups")
-    more = _links(docs, nodes, _possible(nodes, _hub_pairs(mixed, 1).distinct().join(links, ["a", "b"], "left_anti"), percent), size, percent)
+    more = _links(docs, nodes, _possible(nodes, _hub_pairs(mixed, 1).distinct().join(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), percent), size, percent)
     labels = connected_components(_stars(labels).union(more))
     rest = _links(docs, nodes, _remaining_pairs(nodes, _mixed(members, labels), percent), size, percent)
     labels = connected_components(_stars(labels).union(rest))
@@ -465,8 +500,7 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -
     members = rooted.join(small(stored(firsts, "kept-documents")), "root")
     marks = stored(members.groupBy("row").agg(F.max(F.col("row") == F.col("kept")).alias("stays"), F.count("*").alias("n"))
                    .where("not stays or n > 1"), "dropped-documents")
-    own = F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    single = docs.withColumn("_row", own).join(small(marks.select(F.col("row").alias("_row"))), "_row", "left_anti")
-    repeated = (docs.withColumn("_row", own).join(small(marks.where("stays").select(F.col("row").alias("_row"))), "_row")
-                .dropDuplicates(["_row"]))
-    return single.unionByName(repeated).select(*(F.col(f"`{c}`") for c in docs.columns))
+    packed = docs.select(F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own"))
+    single = packed.join(small(marks.select("row")), "row", "left_anti")
+    repeated = packed.join(small(marks.where("stays").select("row")), "row").dropDuplicates(["row"])
+    return single.unionByName(repeated).select("own.*")

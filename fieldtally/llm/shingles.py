@@ -2,8 +2,10 @@
 
 A batch's texts lie back to back in one UTF-8 buffer, so word bounds and hashes
 come from a few array passes over that buffer instead of a loop over words.
-Buffers are worked through in slices of about ``SLICE_BYTES``; only a single
-longer text makes a longer slice.
+Buffers are worked through in slices of about ``SLICE_BYTES``. A single longer
+text makes a longer slice, whose bytes are still read in blocks of that size: a
+word that goes on in the next block carries its hash along. So a very long text
+takes memory for its words, not for every byte of them.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+#: Windows that are hashed at once.
+_WINDOWS = 1 << 17
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _GOLDEN = np.uint64(_BASE)
@@ -77,32 +81,49 @@ def split_words(data: np.ndarray, offsets: np.ndarray, allowed: np.ndarray, valu
 
     With the default ``values``, words that differ only in the case of A-Z have one hash.
     """
-    inside = allowed[data]
-    before = np.zeros(len(data), bool)
-    before[1:] = inside[:-1]
-    before[offsets[:-1][offsets[:-1] < len(data)]] = False
-    starts = np.flatnonzero(inside & ~before)
-    if not len(starts):
-        none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64))
-    at = np.flatnonzero(inside)
-    first = np.searchsorted(at, starts)
-    lengths = np.diff(first, append=len(at))
-    place = np.arange(len(at)) - np.repeat(first, lengths)
-    sums = np.add.reduceat(values[data[at]] * _powers(int(lengths.max()))[place], first)
-    hashes = mix64(sums + lengths.astype(np.uint64))
+    none = np.zeros(0, np.int32)
+    sums, starts, lengths = [np.zeros(0, np.uint64)], [none], [none]
+    for begin in range(0, len(data), SLICE_BYTES):
+        block = data[begin:begin + SLICE_BYTES]
+        inside = allowed[block]
+        first_of_text = offsets[np.searchsorted(offsets, begin):np.searchsorted(offsets, begin + len(block))] - begin
+        new = inside.copy()
+        new[1:] &= ~inside[:-1]
+        new[first_of_text] = inside[first_of_text]
+        first_byte = np.flatnonzero(new)
+        if not len(first_byte):
+            continue
+        at = np.flatnonzero(inside)
+        first = np.searchsorted(at, first_byte)
+        size = np.diff(first, append=len(at))
+        place = np.arange(len(at)) - np.repeat(first, size)
+        own = np.add.reduceat(values[block[at]] * _powers(int(size.max()))[place], first)
+        if begin and inside[0] and allowed[data[begin - 1]] and not (len(first_of_text) and first_of_text[0] == 0):
+            # The last word of the block before goes on here.
+            sums[-1][-1:] += own[:1] * np.uint64(pow(_BASE, int(lengths[-1][-1]), 1 << 64))
+            lengths[-1][-1] += size[0]
+            own, first_byte, size = own[1:], first_byte[1:], size[1:]
+        if len(own):
+            sums.append(own)
+            starts.append((begin + first_byte).astype(np.int32))
+            lengths.append(size.astype(np.int32))
+    hashes, starts, lengths = np.concatenate(sums), np.concatenate(starts), np.concatenate(lengths)
+    for a in range(0, len(hashes), _WINDOWS):
+        part = slice(a, a + _WINDOWS)
+        hashes[part] = mix64(hashes[part] + lengths[part].astype(np.uint64))
     return Words(hashes, starts, lengths, np.searchsorted(starts, offsets))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive words (empty if there are fewer)."""
-    n = len(words) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for k in range(size):
-        out = out * _GOLDEN + words[k:k + n]
-    return mix64(out)
+    out = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for a in range(0, len(out), _WINDOWS):
+        part = out[a:a + _WINDOWS]
+        for k in range(size):
+            part *= _GOLDEN
+            part += words[a + k:a + k + len(part)]
+        part[:] = mix64(part)
+    return out
 
 
 def sequence_hash(words: np.ndarray) -> np.uint64:
@@ -124,8 +145,11 @@ def shingle_sets(texts: pa.Array, size: int, allowed: np.ndarray = NOT_SPACE) ->
         windows = window_hashes(words, size)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if b - a >= size:
-                own = np.sort(windows[a:b - size + 1])
-                yield own[np.concatenate(([True], own[1:] != own[:-1]))]
+                own = windows[a:b - size + 1]
+                own.sort()
+                new = np.ones(len(own), bool)
+                np.not_equal(own[1:], own[:-1], out=new[1:])
+                yield own[new]
             elif b > a:
                 yield np.array([sequence_hash(words[a:b])], np.uint64)
             else:
