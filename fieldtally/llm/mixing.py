@@ -57,8 +57,10 @@ def exponent(sources: DataFrame, repeats: float | None, entropy: float | None) -
 
 
 def _documents(docs: DataFrame) -> DataFrame:
+    """``row, source, own, n``: each row packed whole, so that its columns may have any names."""
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t\r\n]+")), F.lit(0)).cast("long")
-    return docs.select("*", F.xxhash64("doc_id", "text").alias("_own"), tokens.alias("_tokens"))
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "source",
+                       F.xxhash64("doc_id", "text").alias("own"), tokens.alias("n"))
 
 
 def mixture_plan(docs: DataFrame, repeats: float | None = 2.0, entropy: float | None = None,
@@ -71,7 +73,7 @@ def mixture_plan(docs: DataFrame, repeats: float | None = 2.0, entropy: float |
     has no weight; it runs through once, spread over the whole mix.
     Without ``budget_tokens`` the mix is the smallest that uses every document.
     """
-    rows = stored(_documents(docs).select("source", F.col("_own").alias("own"), F.col("_tokens").alias("n")), "mixing")
+    rows = stored(_documents(docs).select("source", "own", "n"), "mixing")
     totals = stored(rows.groupBy("source").agg(F.sum("n").alias("tokens")), "sources")
     total = totals.agg(F.sum("tokens")).first()[0] or 0
     sources = totals.withColumn("share", F.col("tokens") / F.lit(float(max(total, 1))))
@@ -106,21 +108,26 @@ def mixture_plan(docs: DataFrame, repeats: float | None = 2.0, entropy: float |
 
 
 def _appearances(docs: DataFrame, plan: DataFrame, seed: int, block_tokens: int) -> DataFrame:
-    plan = small(plan.select(F.struct("*").alias("_plan")))
-    epochs = F.sequence(F.lit(0).cast("long"), F.col("_plan.whole"))
-    place = F.xxhash64("_own", F.col("_epoch"), F.lit(seed)).bitwiseAND(F.lit(_POSITIVE))
-    run = (F.col("_epoch") + F.col("_place") / F.lit(2.0**63)) * F.col("_plan.length")
-    return (_documents(docs).join(plan, F.col("source").eqNullSafe(F.col("_plan.source")))
-            .withColumn("_epoch", F.explode(epochs)).withColumn("_place", place)
-            .where((F.col("_epoch") < F.col("_plan.whole")) | (F.col("_place") <= F.col("_plan.last")))
-            .withColumn("_block", F.floor(run / block_tokens)))
+    """``row, source, n, weight, epoch, place, block`` for every use of a row."""
+    plan = small(plan.select(F.col("source").alias("of"), "weight", "whole", "length", "last"))
+    run = (F.col("epoch") + F.col("place") / F.lit(2.0**63)) * F.col("length")
+    return (_documents(docs).join(plan, F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("whole"))))
+            .withColumn("place", _order(F.col("epoch"), seed))
+            .where((F.col("epoch") < F.col("whole")) | (F.col("place") <= F.col("last")))
+            .select("row", "source", "n", "weight", "epoch", "place", F.floor(run / block_tokens).alias("block")))
 
 
 def mixed(docs: DataFrame, repeats: float | None = 2.0, entropy: float | None = None,
           budget_tokens: int | None = None, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` as often as the mix uses them, with the same columns."""
+    """The rows of ``docs`` as often as the mix uses them, with the same columns, whatever their names.
+
+    Rows are laid out in the order in which the mix reads them: block by block,
+    each shuffled. Written to files, that order is the order of the files' rows.
+    """
     plan = mixture_plan(docs, repeats, entropy, budget_tokens, seed)
-    return _appearances(docs, plan, seed, BLOCK_TOKENS).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return (_appearances(docs, plan, seed, BLOCK_TOKENS).repartitionByRange("block", "place")
+            .sortWithinPartitions("block", "place").select("row.*"))
 
 
 def mixture_schedule(docs: DataFrame, repeats: float | None = 2.0, entropy: float | None = None,
@@ -136,5 +143,4 @@ def mixture_schedule(docs: DataFrame, repeats: float | None = 2.0, entropy: floa
     plan = mixture_plan(docs, repeats, entropy, budget_tokens, seed)
     rows = docs.select(F.col("doc_id").cast("long"), "text", "source")
     return _appearances(rows, plan, seed, block_tokens).select(
-        "doc_id", "source", F.col("_tokens").alias("n_tokens"), F.col("_plan.weight").alias("weight"),
-        F.col("_epoch").alias("epoch"), F.col("_block").alias("block"), F.col("_place").alias("place"))
+        "row.doc_id", "source", F.col("n").alias("n_tokens"), "weight", "epoch", "block", "place")
