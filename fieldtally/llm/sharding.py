@@ -70,7 +70,7 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 5) -> DataF
     body = F.coalesce("text", F.lit(""))
     rows = stored(docs.select(
         F.col("doc_id").cast("long"), (F.octet_length(body) + 16).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
-        F.xxhash64("doc_id", "text").alias("own"), F.when(F.length("text") > 0, F.xxhash64("text", F.crc32(body))).alias("group")), "shard-rows")
+        F.xxhash64("doc_id", "text").alias("own"), F.when(F.col("text").isNotNull(), F.xxhash64("text", F.crc32(body))).alias("group")), "shard-rows")
     count = rows.count()
     capacity = max(count // shards, 1)
     # A group that would fill more than half a shard goes in pieces.
