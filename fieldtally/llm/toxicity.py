@@ -20,8 +20,8 @@ from fieldtally.llm.shingles import ALPHANUMERIC, LOWER, Words, mix64, split_wor
 
 BUCKETS = 1 << 17
 _SIZES = (3, 4, 5)
-#: N-grams in fewer texts of the sample keep a zero vector.
-LEAST_TEXTS = 10
+#: N-grams in fewer than one of so many texts of the sample keep a zero vector.
+RARE = 300
 #: Pull of the embeddings towards zero.
 DECAY = 1e-5
 #: Marks a word's first and last n-grams.
@@ -111,7 +111,7 @@ def train(sample: list[tuple], base_rate: float | None = None, dimensions: int =
     per_word = 1 / np.maximum(np.bincount(gram_word, minlength=known), 1)
     # N-grams that hardly any text has would only let the model learn its sample by heart.
     in_texts = np.bincount(np.unique(word * len(labels) + doc) // len(labels), minlength=known)
-    common = np.bincount(gram, in_texts[gram_word], BUCKETS) >= LEAST_TEXTS
+    common = np.bincount(gram, in_texts[gram_word], BUCKETS) >= max(len(labels) // RARE, 1)
     gram_word, gram = gram_word[common[gram]], gram[common[gram]]
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (BUCKETS, dimensions)) * common[:, None]

@@ -98,10 +98,14 @@ def test_components_of_paths_and_stars(spark):
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 130)}
 
 
-def test_benchmark_windows_match_brute_force(spark, docs, texts):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 150])
+def test_benchmark_windows_match_brute_force(spark, docs, texts, monkeypatch, part_bytes):
+    # A part may hold the whole benchmark, or an item or two.
+    monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(decontamination, "FILTER_BITS", 1 << 12)
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     long_one = next(t for t in texts if t and len(t.split()) > 80)
-    items = [(10, " ".join(long_one.split()[5:40])), (9, "one, TWO"), (8, None), (7, "..."), (6, "ha " * 12), (6, "ha " * 12), (None, texts[0][:60])]
+    items = [(10, " ".join(long_one.split()[5:40])), (9, "one, TWO"), (8, None), (7, "..."), (6, "ha " * 12), (6, "ha " * 12), (6, "ha " * 14), (None, texts[0][:60])]
     windows = defaultdict(set)
     for item, text in items:
         w = split(text)
@@ -124,7 +128,9 @@ def test_benchmark_windows_match_brute_force(spark, docs, texts):
     assert decontamination.without_benchmark(docs, bench.limit(0)).count() == docs.count()
 
 
-def test_short_benchmark_items_remove_only_their_own_text(spark, scratch):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 40])
+def test_short_benchmark_items_remove_only_their_own_text(spark, scratch, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
     passage = " ".join(f"word{i}" for i in range(12))
     spark.createDataFrame([(1, "Yes"), (2, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     rows = [(1, "yes, this is a text of its own"), (2, "yes!"), (3, f"yes {passage[:-7]} ends"), (4, "yes " + passage[:53]), (5, None), (6, "yes yes")]
@@ -264,6 +270,25 @@ def test_mixture_meets_its_limits(spark, docs):
     assert mixed.columns == docs.columns and {r["doc_id"] for r in mixed.collect()} == {r["doc_id"] for r in docs.collect()}
 
 
+def test_rows_pass_whatever_their_columns_are_called(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(words(rng, 20)), "s", *range(8)) for i in range(50)]
+    names = "_row long, row long, own long, n long, epoch long, place long, block long, weight long"
+    table = spark.createDataFrame(rows, f"doc_id long, text string, source string, {names}")
+    bench = spark.createDataFrame([(1, "nothing of this is in any text")], "item_id long, text string")
+    for kept in (ngram_jaccard.without_near_duplicates(table), mixing.mixed(table), decontamination.without_benchmark(table, bench)):
+        assert kept.columns == table.columns and sorted(map(tuple, kept.collect())) == rows
+
+
+def test_a_few_labelled_texts_teach_a_word(spark):
+    # Made-up texts of the same words but for an insult, which stands in five of the labelled ones.
+    rows = [(i, "some words that every text has " * (1 + i % 3) + "blockhead" * (i % 40 == 1), int(i % 40 == 1)) for i in range(240)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string, toxic int"), [r for r in rows if zlib.crc32(str(r[0]).encode()) % 5]
+    assert 4 <= sum(r[2] for r in labels) <= 6
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(docs, docs.select("doc_id", "toxic")).collect()}
+    assert min(scores[i] for i, _, y in rows if y) > max(scores[i] for i, _, y in rows if not y)
+
+
 def test_sources_without_tokens_are_used_once(spark):
     rows = [(i, "some words of text", f"s{i % 2}") for i in range(1000)] + [(2000 + i, [None, "", " \n"][i % 3], "bare") for i in range(30)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -275,14 +300,15 @@ def test_sources_without_tokens_are_used_once(spark):
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
-    rows = [(i, "copy" if i < 200 else f"pair {i // 2}" if i < 400 else f"text {i}") for i in range(1003)] + [(None, None), (5000, "")]
+    rows = [(i, "copy" if i < 200 else f"pair {i // 2}" if i < 400 else f"text {i}") for i in range(1003)] + [(None, None)] + [(5000 + i, "") for i in range(8)]
     placed = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=10).collect()
     slots, pairs = defaultdict(list), defaultdict(set)
     for r in placed:
         slots[r["shard"]].append(r["slot"])
         if r["doc_id"] is not None and 200 <= r["doc_id"] < 400:
             pairs[r["doc_id"] // 2].add(r["shard"])
-    assert sorted(map(len, slots.values())) == [100] * 5 + [101] * 5
+    assert sorted(map(len, slots.values())) == [101] * 8 + [102] * 2
+    assert len({r["shard"] for r in placed if r["doc_id"] and r["doc_id"] >= 5000}) == 1
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(len(s) == 1 for s in pairs.values()) >= 95
 
