@@ -9,13 +9,14 @@ Patterns used:
 * ``foreachBatch`` sinks write each micro-batch's results into a
   ``batch_id=N`` partition with dynamic partition overwrite, so a replayed
   batch replaces its own output; readers take each key's latest row.
-  Maintained tables recompute only the keys a batch touched.
+* Distinct counts come from keyed state: every (key, item) pair passes once and
+  adds one to its key's count. A batch costs what its own rows cost, however
+  much history there is.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -89,10 +90,7 @@ def start_confirmed_leaderboard(stream: DataFrame, priority_blocks: DataFrame, c
     rows = rows.join(pb, rows["_nb"] == pb["_pb"], "left_semi")
     counts = (rows.dropDuplicates(["obs_id"]).groupBy("user_id", "proj_id")
               .agg(F.count(F.lit(1)).alias("n")))
-    w = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_batch_writer(changelog)))
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return _start_table(counts, changelog, checkpoint, available_now)
 
 
 def confirmed_leaderboard_from_changelog(spark: SparkSession, changelog: str,
@@ -106,39 +104,22 @@ def confirmed_leaderboard_from_changelog(spark: SparkSession, changelog: str,
                       F.lit(cfg.contest("confirmed").label).alias("contest"))
 
 
-KEY_BUCKETS = 32
+def _with_items(rows: DataFrame, keys: list[str], items: dict[str, str]) -> DataFrame:
+    """One row for every new item of a key; ``items`` names the column that each kind is taken from."""
+    each = F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(c).cast("string").alias("item")) for kind, c in items.items())))
+    return rows.select("*", each.alias("_each")).select("*", "_each.kind", "_each.item").dropDuplicates([*keys, "kind", "item"])
 
 
-def _maintained_writer(rows_path: str, table_path: str, keys: list[str], aggregate,
-                       buckets: int = KEY_BUCKETS):
-    """foreachBatch sink that keeps an aggregate table current.
+def _distinct_items(kind: str) -> Column:
+    return F.count(F.when((F.col("kind") == kind) & F.col("item").isNotNull(), 1)).alias(kind)
 
-    Each micro-batch (1) appends its rows to ``rows_path``, partitioned into
-    ``buckets`` hash buckets of the aggregate's key, and (2) recomputes the
-    aggregate for just the keys the batch touched, reading only their
-    buckets, into the ``batch_id=N`` partition of ``table_path``. Aggregates
-    are distinct counts, minima and maxima, so rows repeated by a replayed
-    batch change nothing, and the result partition of a replayed batch is
-    replaced whole.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.withColumn("key_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-        # The micro-batch is read twice (appended rows, touched keys); keep it
-        # once rather than re-reading the source files.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            batch.write.mode("append").partitionBy("key_bucket").parquet(rows_path)
-            touched = batch.select("key_bucket", *keys).distinct()
-            rows = spark.read.parquet(rows_path)
-            rows = rows.join(F.broadcast(touched.select("key_bucket").distinct()), "key_bucket", "left_semi")
-            rows = rows.join(touched, ["key_bucket", *keys], "left_semi").drop("key_bucket")
-            (aggregate(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(table_path))
-        finally:
-            batch.unpersist()
-    return write
+
+def _start_table(table: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write the rows of ``table`` that each batch changes to that batch's partition of ``path``."""
+    w = (table.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(_batch_writer(path)))
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
 
 
 def _latest(spark: SparkSession, table_path: str, keys: list[str], schema: str) -> DataFrame:
@@ -149,26 +130,18 @@ def _latest(spark: SparkSession, table_path: str, keys: list[str], schema: str)
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
-def _activity(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("proj_id", "window_start").agg(
-        F.count_distinct("sub_id").alias("checklists"), F.count_distinct("user_id").alias("users"),
-        F.count_distinct("obs_id").alias("n_obs"), F.max("loaded_at").alias("last_loaded"))
-
-
 def start_project_activity(stream: DataFrame, base: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep hourly activity per project current as observations arrive, late rows folded in.
 
-    ``base`` receives the folded rows (``rows``) and the maintained table (``hourly``).
+    ``base`` receives the maintained table (``hourly``).
     """
-    rows = stream.dropDuplicates(["obs_id"]).select(
-        "proj_id", F.window("obs_start", "1 hour").start.cast("timestamp_ntz").alias("window_start"),
-        "sub_id", "user_id", "obs_id", "loaded_at")
-    sink = _maintained_writer(f"{base}/rows", f"{base}/hourly", ["proj_id", "window_start"], _activity)
-    w = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-         .foreachBatch(sink))
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    keys = ["proj_id", "window_start"]
+    rows = stream.select("proj_id", F.window("obs_start", "1 hour").start.cast("timestamp_ntz").alias("window_start"),
+                         "sub_id", "user_id", "obs_id", "loaded_at")
+    items = _with_items(rows, keys, {"n_obs": "obs_id", "checklists": "sub_id", "users": "user_id"})
+    hourly = items.groupBy(*keys).agg(*map(_distinct_items, ("checklists", "users", "n_obs")), F.max("loaded_at").alias("last_loaded"))
+    return _start_table(hourly, f"{base}/hourly", checkpoint, available_now)
 
 
 def project_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -178,12 +151,6 @@ def project_activity(spark: SparkSession, base: str) -> DataFrame:
                    "last_loaded timestamp_ntz")
 
 
-def _coverage(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("state", "block").agg(
-        F.min("obs_start").alias("first_start"), F.count_distinct("sub_id").alias("checklists"),
-        F.count_distinct("user_id").alias("users"), F.max("loaded_at").alias("last_loaded"))
-
-
 def start_block_coverage(stream: DataFrame, priority_blocks: DataFrame, base: str,
                          checkpoint: str, cfg: EventConfig | None = None,
                          available_now: bool = True) -> StreamingQuery:
@@ -193,12 +160,11 @@ def start_block_coverage(stream: DataFrame, priority_blocks: DataFrame, base: st
     rows = stream.withColumn("_nb", normalize_block("block", cfg.block_marker_pattern))
     rows = rows.join(pb, rows["_nb"] == pb["_pb"]).select(
         "state", F.col("_pb").alias("block"), "obs_start", "sub_id", "user_id", "loaded_at", "obs_id")
-    rows = rows.dropDuplicates(["state", "block", "obs_id"])
-    sink = _maintained_writer(f"{base}/rows", f"{base}/coverage", ["state", "block"], _coverage)
-    w = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-         .foreachBatch(sink))
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    keys = ["state", "block"]
+    items = _with_items(rows, keys, {"n_obs": "obs_id", "checklists": "sub_id", "users": "user_id"})
+    coverage = items.groupBy(*keys).agg(F.min("obs_start").alias("first_start"), *map(_distinct_items, ("checklists", "users")),
+                                        F.max("loaded_at").alias("last_loaded"))
+    return _start_table(coverage, f"{base}/coverage", checkpoint, available_now)
 
 
 def block_coverage(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import glob
 import hashlib
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -207,3 +208,17 @@ def test_draws_take_64_bit_seeds(spark, data_dir):
     from fieldtally.plans.pipeline import EventRun
 
     assert EventRun.from_path(spark, f"{data_dir}/sf0.001").draw("nocturnal", seed=2**31).count() > 0
+
+
+def test_live_coverage_follows_each_batch(spark, scratch):
+    """Two batches by hand: a late row moves the first survey back, and a repeated row changes nothing."""
+    schema = "obs_id long, sub_id string, user_id string, block string, obs_start timestamp_ntz, loaded_at timestamp_ntz"
+    at = lambda hour: datetime(2021, 6, 26, hour)
+    first = [(1, "S1", "u1", "B1", at(9), at(10)), (2, "S1", "u1", "oB1", at(9), at(10)), (3, "S2", "u2", "B9", at(9), at(10))]
+    second = [(4, "S3", "u1", "B1", at(7), at(12)), first[0], (5, None, None, "B1", at(8), at(11))]
+    blocks = spark.createDataFrame([("oB1", "Maine", "yes"), ("B9", "Maine", "no")], "atlas_block string, state string, priority string")
+    want = [("Maine", "B1", at(9), 1, 1, at(10)), ("Maine", "B1", at(7), 2, 1, at(12))]
+    for rows, row in zip((first, second), want):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        S.start_block_coverage(S.observation_stream(spark, f"{scratch}/in", 1), blocks, f"{scratch}/live", f"{scratch}/p").awaitTermination()
+        assert [tuple(r) for r in S.block_coverage(spark, f"{scratch}/live").collect()] == [row]
