@@ -154,6 +154,45 @@ def test_best_matches_are_exact(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_posting_lists_end_early_and_stay_exact():
+    """Blocks searched in turn: later ones read fewer lists, and scores stay exact with zeros, repeated ids and large values."""
+    rng = np.random.default_rng(5)
+    vectors = np.floor(64 * rng.normal(size=(900, 16)) * rng.integers(0, 2, size=(900, 16))).astype(np.int64)
+    vectors[::50] *= 40
+    vectors[7] = 0
+    ids = np.arange(900) // 2 * 2
+    queries, names = vectors[:30], ids[:30]
+    best = np.full((30, 5), score_search._NONE)
+    found = []
+    for a in range(0, 900, 300):
+        block = vectors[a:a + 300]
+        rows, ends = score_search._postings(block)
+        assert len(rows) == np.count_nonzero(block) == ends[-1]
+        for part in score_search.ImpactIndex(ids[a:a + 300], block, rows, ends).search(names, queries, best):
+            found += zip(*(x.tolist() for x in part))
+    scores = np.where(names[:, None] == ids, score_search._NONE, queries @ vectors.T)
+    assert (best == np.sort(scores, axis=1)[:, :-6:-1]).all()
+    for i in range(30):
+        want = [(ids[j], scores[i, j]) for j in np.lexsort((ids, -scores[i].astype(float)))[:5]]
+        assert set(want) <= {(v, s) for q, v, s in found if q == names[i]}
+
+
+def test_search_over_several_blocks(spark, monkeypatch):
+    """Vectors of different lengths and a repeated row, in many small blocks."""
+    monkeypatch.setattr(score_search, "BLOCK", 16)
+    monkeypatch.setattr(score_search, "QUERY_BLOCK", 4)
+    rng = np.random.default_rng(8)
+    rows = [(i, [float(x) for x in rng.normal(size=3 + i % 3)]) for i in range(200)]
+    rows.append(rows[33])
+    got = score_search.best_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=4)
+    whole = [(i, np.floor(64 * np.pad(v, (0, 5 - len(v)))).astype(int)) for i, v in rows]
+    want = []
+    for q, x in whole[:200:20]:
+        best = sorted((-int(x @ v), i) for i, v in whole if i != q)[:4]
+        want += [(q, r + 1, i, -s) for r, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(5, "http://a/\r\nx", "<p>ä</p>"), (2, None, "<p>ä</p>"), (3, "http://b", None), (4, "http://c", ""), (9, "http://d", "z" * 99999), (None, "e", "only")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
