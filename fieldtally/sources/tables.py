@@ -12,6 +12,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.sources.exports import read_export
+
 INPUT_TABLES = ("observations", "checklists", "block_effort", "participants",
                 "priority_blocks", "priority_species", "code_map")
 
@@ -66,6 +68,8 @@ class Inputs:
 
 #: CSV tables without free text: no value holds a line break, so large files are split over tasks.
 SPLIT_CSV_TABLES = ("observations",)
+#: CSV tables that may be large and hold free text with line breaks; their files are split over tasks too.
+FREE_TEXT_CSV_TABLES = ("checklists", "participants")
 
 
 def _cast_text_column(name: str) -> F.Column:
@@ -99,6 +103,10 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                                          F.col("_metadata.row_index").alias("pos"))
                            .alias(ROW_ORDER))
         return df
+    if fmt == "csv" and name in FREE_TEXT_CSV_TABLES:
+        raw = read_export(spark, path)
+        place = [F.struct(F.lit(path).alias("file"), F.col("position").alias("pos")).alias(ROW_ORDER)] if with_order else []
+        return raw.select(*[_cast_text_column(c) for c in raw.columns if c != "position"], *place)
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("inferSchema", False)
                .option("nullValue", "NA").option("escape", '"')
@@ -115,6 +123,13 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
+def read_checklist_export(spark: SparkSession, path: str) -> DataFrame:
+    """Checklists from the CSV files under ``path``, with free text intact; ``position`` is a row's place in the whole export."""
+    columns = ["sub_id", "user_id", "proj_id", "block", "duration_hrs", "nocturnal", "all_obs_reported", "obs_start",
+               "group_id", "trip_comments"]
+    return read_export(spark, path, columns).select("position", *map(_cast_text_column, columns))
+
+
 def with_row_order(df: DataFrame, position: str, source: str = "memory") -> DataFrame:
     """Attach the file-order column from an explicit position column (for in-memory tables)."""
     return df.withColumn(ROW_ORDER, F.struct(F.lit(source).alias("file"),

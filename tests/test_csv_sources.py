@@ -1,9 +1,11 @@
 """CSV exports read by column name give the same event table and reports as Parquet."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.plans.pipeline import EventRun
 from fieldtally.plans.prepare import event_columns
+from fieldtally.sources.exports import read_export
 from fieldtally.sources.sinks import _csv_writer
 from fieldtally.sources.tables import INPUT_TABLES, read_table
 
@@ -37,3 +39,33 @@ def test_large_observation_csv_is_read_by_several_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert ids == list(range(20_000))
+
+
+# Made-up rows: line breaks of both kinds, quotes, edge spaces, NA, empty text and text that looks like other rows.
+TEXTS = ["plain", " edges ", "two\nlines", "a\r\nb\n\nc", 'says "hi", twice', "", "NA", None, "\\", '"\n"', "1,x\n2,y\n", "é\u2028\U0001f426", "\n"]
+
+
+@pytest.mark.parametrize("share", ["16", "90", "128m"])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_free_text_survives_however_files_are_split(spark, tmp_path, share, end):
+    rows = [(i, TEXTS[i * 5 % len(TEXTS)]) for i in range(60)]
+    for k, part in enumerate((rows[:17], [], rows[17:])):
+        cells = [(str(i), "NA" if t is None else '"' + t.replace('"', '""') + '"') for i, t in part]
+        lines = [("id", "note"), *cells]
+        text = end.join(",".join(x[::-1] if k else x) for x in lines) + (end if k else "")
+        (tmp_path / f"{k}.csv").write_bytes(text.encode())
+    size, cost = (spark.conf.get(f"spark.sql.files.{x}") for x in ("maxPartitionBytes", "openCostInBytes"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", share)
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = sorted(map(tuple, read_export(spark, str(tmp_path), ["id", "note"]).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    assert got == [(i, str(i), None if t == "NA" else t) for i, t in rows]
+
+
+def test_missing_export_column_is_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,note\n1,x\n")
+    with pytest.raises(ValueError, match="a.csv lacks"):
+        read_export(spark, str(tmp_path), ["id", "block"])
