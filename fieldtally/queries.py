@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.config import EventConfig
-from fieldtally.plans import approx, audits, fieldwork, history, summaries
+from fieldtally.plans import approx, audits, fieldwork, history, publication, summaries
 from fieldtally.plans import merge as M
 from fieldtally.plans import regional as X
 from fieldtally.plans import reports as R
@@ -351,6 +351,15 @@ def overlapping_effort_audit(spark, root):
     return fieldwork.overlapping_effort_audit(_run(spark, root))
 
 
+def records_for_review(spark, root):
+    return publication.records_for_review(_table(spark, root, "observations"), CONFIG)
+
+
+def occurrence_archive_export(spark, root):
+    i = load_inputs(spark, root)
+    return publication.export_occurrences(i.observations, i.checklists, i.code_map, fresh_path(spark, "occurrence-archive"), CONFIG)
+
+
 def contest_rule_audit(spark, root):
     return summaries.contest_rule_audit(_run(spark, root))
 
