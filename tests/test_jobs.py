@@ -222,3 +222,17 @@ def test_live_coverage_follows_each_batch(spark, scratch):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         S.start_block_coverage(S.observation_stream(spark, f"{scratch}/in", 1), blocks, f"{scratch}/live", f"{scratch}/p").awaitTermination()
         assert [tuple(r) for r in S.block_coverage(spark, f"{scratch}/live").collect()] == [row]
+
+
+def test_clean_table_opens_no_old_version(spark, scratch):
+    """Old files are overwritten with junk, so opening one would fail."""
+    path = f"{scratch}/clean-versions"
+    rows = spark.range(200).selectExpr("id as obs_id", "0 as n")
+    M.create_clean_table(rows, path, buckets=4)
+    old = glob.glob(f"{path}/rows/**/*.parquet", recursive=True)
+    M.merge_rows(spark, path, rows.selectExpr("obs_id", "1 as n"))
+    for file in old:
+        with open(file, "wb") as f:
+            f.write(b"no parquet" * 100)
+    read = M.read_clean_table(spark, path)
+    assert (read.count(), read.where("n = 1").count()) == (200, 200)
