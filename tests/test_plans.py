@@ -1,13 +1,15 @@
 """Plan shape of the event-table build: repeated rows shrink before they move.
 
 The build hash-partitions the observation rows on ``sub_id``. Copies of one
-row must be combined by a partial aggregate on the map side first, so a row
-repeated any number of times never gathers in a single task.
+row in a checklist with very many rows must be combined by a partial aggregate
+on the map side first, so a row repeated any number of times never gathers in a
+single task. All other rows move once.
 """
 
 import re
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.plans.prepare import event_table
@@ -33,6 +35,24 @@ def test_observation_copies_combine_before_the_sub_id_exchange(spark, data_dir,
     assert re.match(r"Exchange hashpartitioning\(sub_id#\d+, \d+\)", by_sub)
 
 
+def test_observation_rows_of_usual_checklists_move_once(spark, data_dir, capsys):
+    ops = _operators(event_table(load_inputs(spark, f"{data_dir}/sf0.001")), capsys)
+    at = next(i for i, o in enumerate(ops) if "LeftAnti" in o and "_large" in o)
+    assert re.match(r"Exchange hashpartitioning\(sub_id#\d+, \d+\), REPARTITION_BY_COL", ops[at - 1])
+    last = next(o for o in ops if o.startswith("Exchange hashpartitioning(sub_id"))
+    assert "REPARTITION_BY_COL" in last
+
+
+@pytest.mark.parametrize("usual_rows", [2, 100_000])
+def test_copies_of_observations_appear_once(spark, monkeypatch, usual_rows):
+    monkeypatch.setattr("fieldtally.plans.prepare._CHECKLIST_ROWS", usual_rows)
+    inputs = fixture_inputs(spark)
+    want = sorted(map(str, event_table(inputs).collect()))
+    copies = inputs.observations.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(5)))).drop("_copy")
+    got = event_table(replace(inputs, observations=copies.repartition(3)))
+    assert sorted(map(str, got.collect())) == want
+
+
 def test_checklist_copies_combine_before_any_exchange(spark, data_dir, capsys):
     ops = _operators(event_table(load_inputs(spark, f"{data_dir}/sf0.001")), capsys)
     partial = next(i for i, o in enumerate(ops) if "partial_min(_cl_row" in o)
