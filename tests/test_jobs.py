@@ -236,3 +236,20 @@ def test_clean_table_opens_no_old_version(spark, scratch):
             f.write(b"no parquet" * 100)
     read = M.read_clean_table(spark, path)
     assert (read.count(), read.where("n = 1").count()) == (200, 200)
+
+
+def test_merge_moves_rows_once(spark, scratch, monkeypatch):
+    plans, publish = [], M._publish
+
+    def seen(rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        publish(rows, *rest)
+
+    monkeypatch.setattr(M, "_publish", seen)
+    rows = spark.range(100).selectExpr("id as obs_id", "cast(id as string) as name")
+    M.create_clean_table(rows.union(rows), f"{scratch}/once", buckets=4)
+    M.merge_rows(spark, f"{scratch}/once", rows.selectExpr("obs_id + 50 as obs_id", "'new' as name"))
+    moves = [[x for x in p.splitlines() if "Exchange hashpartitioning" in x and "REPARTITION" in x] for p in plans]
+    assert [len(m) for m in moves] == [1, 1] and not any("hashpartitioning(obs_id" in p for p in plans)
+    read = M.read_clean_table(spark, f"{scratch}/once")
+    assert read.count() == 150 and read.where("name = 'new'").count() == 100
