@@ -12,6 +12,7 @@ from fieldtally.functions.scalars import ts_literal
 from fieldtally.operators.aggregates import distinct_rows, rank_all
 from fieldtally.plans import contests as K
 from fieldtally.plans.pipeline import EventRun
+from fieldtally.plans.prepare import as_of, event_rows_over_time
 from fieldtally.plans.regional import in_standings_order
 from fieldtally.sources.sinks import kept, write_report_csv
 from fieldtally.sources.tables import ROW_ORDER, Inputs
@@ -86,11 +87,12 @@ def late_data_rescore(spark: SparkSession, inputs: Inputs, out: str, cutoff: str
     """
     cfg = cfg or EventConfig()
     end = ts_literal(cutoff or cfg.event_end)
-    early = replace(inputs, observations=inputs.observations.where(F.col("loaded_at") < end),
-                    checklists=inputs.checklists.where(F.col("obs_start") < end))
+    # Both scorings read one table: moment 0 is the cutoff, moment 1 has all rows.
+    moment = {c: F.when(F.col(c) < end, 0).otherwise(1) for c in ("loaded_at", "obs_start")}
+    rows = kept(event_rows_over_time(inputs, moment["loaded_at"], moment["obs_start"], cfg), "event_rows")
     sides = []
-    for given, names in ((early, ("_v", "_none")), (inputs, ("_none", "_v"))):
-        run = EventRun(spark, given, cfg)
+    for at, names in ((0, ("_v", "_none")), (1, ("_none", "_v"))):
+        run = EventRun(spark, inputs, cfg, as_of(rows, at))
         top, standings = kept(run.top_scores(), "top_scores"), kept(run.standings(), "standings")
         # Cutting the top scores again leaves them as they are.
         write_report_csv(K.leaderboards(top, cfg), f"{out}/summary")

@@ -1,6 +1,7 @@
 """Scores over time equal separate scorings of what was there at each moment."""
 
 import datetime as dt
+import glob
 from dataclasses import replace
 
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from fieldtally.config import EventConfig
 from fieldtally.plans.history import late_data_rescore, user_rank_history
 from fieldtally.plans.pipeline import EventRun
+from fieldtally.plans.prepare import event_table
+from fieldtally.session import shared_dir
 from fieldtally.sources.tables import load_inputs
 
 
@@ -55,3 +58,19 @@ def test_rescore_lists_every_changed_line_and_replaces_the_reports(spark, data_d
 def test_nothing_changes_when_the_cutoff_is_after_all_rows(spark, data_dir, scratch):
     inputs = load_inputs(spark, f"{data_dir}/sf0.001")
     assert late_data_rescore(spark, inputs, scratch, "2030-01-01 00:00:00").isEmpty()
+
+
+def _stored_event_rows(spark, run):
+    """How many event rows ``run`` writes on its way."""
+    def tables():
+        return set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/fieldtally/event_*/*"))
+
+    before = tables()
+    run()
+    return sum(spark.read.parquet(t).count() for t in tables() - before)
+
+
+def test_rescore_stores_each_event_row_once_for_both_scorings(spark, data_dir, scratch):
+    inputs = load_inputs(spark, f"{data_dir}/sf0.001")
+    stored = _stored_event_rows(spark, lambda: late_data_rescore(spark, inputs, scratch))
+    assert 0 < stored <= event_table(inputs).count() + inputs.checklists.count()
