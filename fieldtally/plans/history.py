@@ -2,57 +2,44 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.config import EventConfig
 from fieldtally.functions.scalars import ts_literal
-from fieldtally.operators.aggregates import distinct_rows, rank_all
+from fieldtally.operators.aggregates import rank_all
 from fieldtally.plans import contests as K
 from fieldtally.plans.pipeline import EventRun
 from fieldtally.plans.prepare import as_of, event_rows_over_time
 from fieldtally.plans.regional import in_standings_order
 from fieldtally.sources.sinks import kept, write_report_csv
-from fieldtally.sources.tables import ROW_ORDER, Inputs
+from fieldtally.sources.tables import Inputs
 
 
 def user_rank_history(spark: SparkSession, inputs: Inputs, cfg: EventConfig | None = None) -> DataFrame:
     """Each user's score and rank per contest and project as of the end of every load day.
 
     A day counts the observations loaded and the checklists started by its end.
-    Scores only depend on the rows of one checklist at a time, so the event isn't
-    scored anew for every day: a checklist gets one version per day that changed
-    it, all versions go through one event table, and each adds to its user's
-    score from its own day until the next version's.
+    The event isn't scored anew for every day: one table tells from which day
+    until which other each event row counts, and a row adds to its user's score
+    between the two.
     """
     cfg = cfg or EventConfig()
-    observations = inputs.observations.distinct().withColumn("_day", F.to_date("loaded_at"))
     # Load days are calendar days, so their number doesn't follow the data volume.
-    days = sorted(r[0] for r in observations.select("_day").where("_day is not null").distinct().collect())
+    loaded = F.to_date("loaded_at")
+    days = sorted(r[0] for r in inputs.observations.select(loaded.alias("d")).where("d is not null").distinct().collect())
     load_days = F.array(*map(F.lit, days)) if days else F.array().cast("array<date>")
     started = F.get(F.filter(load_days, lambda d: d >= F.to_date("obs_start")), F.lit(0))
-    checklists = distinct_rows(inputs.checklists, [c for c in [ROW_ORDER] if c in inputs.checklists.columns])
-    checklists = checklists.withColumn("_day", started).where("_day is not null")
-
-    changed = observations.select("sub_id", "_day").union(checklists.select("sub_id", "_day")).distinct()
-    versions = changed.groupBy("sub_id").agg(F.sort_array(F.collect_set("_day")).alias("_days"))
 
-    def versioned(rows: DataFrame) -> DataFrame:
-        """A copy of each row for every version that holds it; sub_id starts with the version's two days."""
-        since = F.col("_days")[F.col("_at")]
-        until = F.coalesce(F.get("_days", F.col("_at") + 1).cast("string"), F.lit("-" * 10))
-        return (rows.join(versions, "sub_id").select("*", F.posexplode("_days").alias("_at", "_since"))
-                .where(F.col("_since") >= F.col("_day"))
-                .withColumn("sub_id", F.concat_ws(" ", since.cast("string"), until, "sub_id"))
-                .drop("_day", "_days", "_at", "_since"))
+    def number(day):
+        return (F.array_position(load_days, day) - 1).cast("int")
 
-    run = EventRun(spark, replace(inputs, observations=versioned(observations), checklists=versioned(checklists)), cfg)
-    shares = K.score_shares([(c, run.pool_with_helpers(c.key)) for c in cfg.contests if c.score])
+    rows = event_rows_over_time(inputs, number(loaded), number(started), cfg).where("sub_id is not null")
+    rows, context = kept(rows, "event_rows"), K.ContestContext(spark, cfg, inputs.priority_species, inputs.participants)
+    shares = K.score_shares([(c, K.pool_over_time(rows, c, context)) for c in cfg.contests if c.score], "_since", "_until")
     share = F.coalesce("_s", F.lit(0))
-    changes = F.array(F.struct(F.substring("sub_id", 1, 10).try_cast("date").alias("day"), share.alias("v"), F.lit(1).alias("n")),
-                      F.struct(F.substring("sub_id", 12, 10).try_cast("date").alias("day"), (-share).alias("v"), F.lit(-1).alias("n")))
+    changes = F.array(F.struct(F.get(load_days, F.col("_since")).alias("day"), share.alias("v"), F.lit(1).alias("n")),
+                      F.struct(F.get(load_days, F.col("_until")).alias("day"), (-share).alias("v"), F.lit(-1).alias("n")))
     daily = (shares.select("contest", "proj_id", "user_id", F.inline(changes)).where("day is not null")
              .groupBy("contest", "proj_id", "user_id", "day").agg(F.sum("v").alias("v"), F.sum("n").alias("n")))
     scores = (daily.withColumn("load_day", F.explode(F.filter(load_days, lambda d: d >= F.col("day"))))
@@ -60,10 +47,10 @@ def user_rank_history(spark: SparkSession, inputs: Inputs, cfg: EventConfig | No
               .where("_n > 0").drop("_n"))
 
     ranked = rank_all(kept(scores, "daily_scores"), ["load_day", "contest", "proj_id"], "_v", cfg.broadcast_row_limit)
-    number = F.array_position(load_days, F.col("load_day"))
-    before = F.lag(F.struct(number.alias("number"), "rank")).over(
+    at = number(F.col("load_day"))
+    before = F.lag(F.struct(at.alias("number"), "rank")).over(
         Window.partitionBy("contest", "proj_id", "user_id").orderBy("load_day"))
-    left = (F.col("rank") > cfg.top_k) & (before["rank"] <= cfg.top_k) & (before["number"] == number - 1)
+    left = (F.col("rank") > cfg.top_k) & (before["rank"] <= cfg.top_k) & (before["number"] == at - 1)
     return ranked.select("load_day", "contest", "proj_id", "user_id", F.col("_v").cast("double").alias("challenge_value"),
                          "rank", F.coalesce(left, F.lit(False)).alias("left_top_ten"))
 

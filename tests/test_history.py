@@ -74,3 +74,9 @@ def test_rescore_stores_each_event_row_once_for_both_scorings(spark, data_dir, s
     inputs = load_inputs(spark, f"{data_dir}/sf0.001")
     stored = _stored_event_rows(spark, lambda: late_data_rescore(spark, inputs, scratch))
     assert 0 < stored <= event_table(inputs).count() + inputs.checklists.count()
+
+
+def test_rank_history_stores_no_row_again_for_later_days(spark, data_dir):
+    inputs = load_inputs(spark, f"{data_dir}/sf0.001")
+    stored = _stored_event_rows(spark, lambda: user_rank_history(spark, inputs))
+    assert 0 < stored <= event_table(inputs).count() + inputs.checklists.count()
