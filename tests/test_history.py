@@ -80,3 +80,8 @@ def test_rank_history_stores_no_row_again_for_later_days(spark, data_dir):
     inputs = load_inputs(spark, f"{data_dir}/sf0.001")
     stored = _stored_event_rows(spark, lambda: user_rank_history(spark, inputs))
     assert 0 < stored <= event_table(inputs).count() + inputs.checklists.count()
+
+
+def test_the_event_table_is_stored_densely(spark, data_dir):
+    files = EventRun(spark, load_inputs(spark, f"{data_dir}/sf0.001")).events.inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
