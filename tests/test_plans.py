@@ -38,9 +38,9 @@ def test_observation_copies_combine_before_the_sub_id_exchange(spark, data_dir,
 def test_observation_rows_of_usual_checklists_move_once(spark, data_dir, capsys):
     ops = _operators(event_table(load_inputs(spark, f"{data_dir}/sf0.001")), capsys)
     at = next(i for i, o in enumerate(ops) if "LeftAnti" in o and "_large" in o)
-    assert re.match(r"Exchange hashpartitioning\(sub_id#\d+, \d+\), REPARTITION_BY_COL", ops[at - 1])
+    assert re.match(r"Exchange hashpartitioning\(sub_id#\d+, \d+\), REPARTITION_BY_NUM", ops[at - 1])
     last = next(o for o in ops if o.startswith("Exchange hashpartitioning(sub_id"))
-    assert "REPARTITION_BY_COL" in last
+    assert "REPARTITION_BY_NUM" in last
 
 
 @pytest.mark.parametrize("usual_rows", [2, 100_000])
