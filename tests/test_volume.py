@@ -1,7 +1,9 @@
 """Large tables: rows move into partitions that fit in memory, and contests neither sort nor move whole event rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
+import fieldtally.queries as Q
 from fieldtally.operators import aggregates
 from fieldtally.plans import contests as K
 from fieldtally.plans.pipeline import EventRun
@@ -34,3 +36,20 @@ def test_draw_moves_only_tickets_with_the_least_hash(spark):
     assert "BroadcastHashJoin" in _plan(drawn)
     want = tickets.groupBy("p").agg(F.min_by("id", F.xxhash64("id")).alias("id"))
     assert sorted(map(tuple, drawn.select("p", "id").collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("name", [
+    "records_for_review",
+])
+def test_rows_are_compared_in_partitions_that_fit_in_memory(spark, data_dir, monkeypatch, name):
+    sizes = []
+    pieces = aggregates.pieces
+
+    def seen(df, rows):
+        sizes.append(rows)
+        return pieces(df, rows)
+
+    for module in ("operators.aggregates", "plans.prepare", "plans.audits"):
+        monkeypatch.setattr(f"fieldtally.{module}.pieces", seen)
+    assert getattr(Q, name)(spark, f"{data_dir}/sf0.001").count() > 0
+    assert sizes and max(sizes) <= aggregates.TASK_ROWS
