@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldtally.config import EventConfig
 from fieldtally.functions.scalars import micros, normalize_block
+from fieldtally.operators.aggregates import count_items
+from fieldtally.operators.joins import null_safe_condition
 from fieldtally.plans.audits import fold_name
 from fieldtally.plans.pipeline import EventRun
 from fieldtally.plans.prepare import translate_codes
@@ -20,19 +22,23 @@ EVIDENCE = ("C4", "C3", "C2", "C1")
 def block_species_evidence(observations: DataFrame, code_map: DataFrame, cfg: EventConfig | None = None) -> DataFrame:
     """Per block and exact species name: the strongest evidence, when it was first reached and its public codes.
 
-    Repeated rows change nothing. Everything is taken in one aggregation, whose
-    groups hold at most the code list, so the busiest block combines map-side.
+    Repeated rows change nothing. Rows combine to one per category and code
+    first, so the busiest block's share is as small as the code list.
     """
     cfg = cfg or EventConfig()
-    rows = translate_codes(observations.select("block", "primary_com_name", "category_code", "breeding_code",
-                                               "obs_start", "sub_id", "user_id"), code_map, cfg)
+    keys = ["block", "primary_com_name"]
+    seen = observations.withColumn("block", normalize_block("block", cfg.block_marker_pattern))
+    rows = translate_codes(seen.groupBy(*keys, "category_code", "breeding_code").agg(F.min("obs_start").alias("obs_start")), code_map, cfg)
     public = F.when(F.col("breeding_code").isNotNull(), F.col("PUBLIC"))
     own = [F.when(F.col("category_code") == c, F.lit(True)) for c in EVIDENCE]
-    found = rows.groupBy(normalize_block("block", cfg.block_marker_pattern).alias("block"), "primary_com_name").agg(
+    found = rows.groupBy(*keys).agg(
         *[F.max(own[i]).alias(f"_has_{c}") for i, c in enumerate(EVIDENCE)],
         *[F.min(F.when(own[i], F.col("obs_start"))).alias(f"_first_{c}") for i, c in enumerate(EVIDENCE)],
-        *[F.collect_set(F.when(own[i], public)).alias(f"_codes_{c}") for i, c in enumerate(EVIDENCE)],
-        F.count_distinct("sub_id").alias("checklists"), F.count_distinct("user_id").alias("users"))
+        *[F.collect_set(F.when(own[i], public)).alias(f"_codes_{c}") for i, c in enumerate(EVIDENCE)])
+    for item, name in (("sub_id", "checklists"), ("user_id", "users")):
+        count = count_items(seen, keys, item, name).withColumnsRenamed({c: f"_of_{c}" for c in keys})
+        found = found.join(count, null_safe_condition(found, count, [(c, f"_of_{c}") for c in keys]), "left").drop(
+            *[f"_of_{c}" for c in keys]).withColumn(name, F.coalesce(name, F.lit(0).cast("bigint")))
 
     def of_best(value):
         return reduce(lambda rest, c: F.when(F.col(f"_has_{c}"), value(c)).otherwise(rest), reversed(EVIDENCE), F.lit(None))

@@ -41,6 +41,7 @@ def test_draw_moves_only_tickets_with_the_least_hash(spark):
 @pytest.mark.parametrize("name", [
     "occurrence_archive_export",
     "records_for_review",
+    "block_species_evidence",
 ])
 def test_rows_are_compared_in_partitions_that_fit_in_memory(spark, data_dir, monkeypatch, name):
     sizes = []
