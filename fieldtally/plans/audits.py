@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.config import EventConfig
 from fieldtally.functions.scalars import normalize_block, parse_list_time, ts_literal
-from fieldtally.operators.aggregates import data_columns
+from fieldtally.operators.aggregates import TASK_ROWS, data_columns, pieces
 from fieldtally.operators.joins import bounded_broadcast
 from fieldtally.operators.sets import union_all_by_name
 from fieldtally.sources.tables import Inputs
@@ -103,9 +103,13 @@ def checklist_mismatch_audit(observations: DataFrame, checklists: DataFrame) ->
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """Repeated whole rows and repeated first-column values of one table, in one pass chain."""
+    """Repeated whole rows and repeated first-column values of one table, in one pass chain.
+
+    Rows meet in partitions small enough to compare in memory, long text included.
+    """
     cols = data_columns(df)
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = df.select(*cols).repartition(pieces(df, TASK_ROWS // 4), *cols)
+    per_row = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(cols[0]).agg(F.count(F.lit(1)).alias("_rows"),
                                            F.sum("_copies").alias("_n"))
     tot = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),

@@ -43,6 +43,7 @@ def test_draw_moves_only_tickets_with_the_least_hash(spark):
     "records_for_review",
     "block_species_evidence",
     "enrich_observations",
+    "duplicate_rows_audit",
 ])
 def test_rows_are_compared_in_partitions_that_fit_in_memory(spark, data_dir, monkeypatch, name):
     sizes = []
