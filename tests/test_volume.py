@@ -44,6 +44,7 @@ def test_draw_moves_only_tickets_with_the_least_hash(spark):
     "block_species_evidence",
     "enrich_observations",
     "duplicate_rows_audit",
+    "species_summary_per_project",
 ])
 def test_rows_are_compared_in_partitions_that_fit_in_memory(spark, data_dir, monkeypatch, name):
     sizes = []
