@@ -12,6 +12,7 @@ from fieldtally.plans import contests as K
 from fieldtally.plans.pipeline import EventRun
 from fieldtally.plans.prepare import as_of, event_rows_over_time
 from fieldtally.plans.regional import in_standings_order
+from fieldtally.session import small_reads
 from fieldtally.sources.sinks import kept, write_report_csv
 from fieldtally.sources.tables import Inputs
 
@@ -35,7 +36,9 @@ def user_rank_history(spark: SparkSession, inputs: Inputs, cfg: EventConfig | No
         return (F.array_position(load_days, day) - 1).cast("int")
 
     rows = event_rows_over_time(inputs, number(loaded), number(started), cfg).where("sub_id is not null")
-    rows, context = kept(rows, "event_rows"), K.ContestContext(spark, cfg, inputs.priority_species, inputs.participants)
+    with small_reads(spark):
+        rows = kept(rows, "event_rows")
+    context = K.ContestContext(spark, cfg, inputs.priority_species, inputs.participants)
     shares = K.score_shares([(c, K.pool_over_time(rows, c, context)) for c in cfg.contests if c.score], "_since", "_until")
     share = F.coalesce("_s", F.lit(0))
     changes = F.array(F.struct(F.get(load_days, F.col("_since")).alias("day"), share.alias("v"), F.lit(1).alias("n")),
@@ -76,7 +79,8 @@ def late_data_rescore(spark: SparkSession, inputs: Inputs, out: str, cutoff: str
     end = ts_literal(cutoff or cfg.event_end)
     # Both scorings read one table: moment 0 is the cutoff, moment 1 has all rows.
     moment = {c: F.when(F.col(c) < end, 0).otherwise(1) for c in ("loaded_at", "obs_start")}
-    rows = kept(event_rows_over_time(inputs, moment["loaded_at"], moment["obs_start"], cfg), "event_rows")
+    with small_reads(spark):
+        rows = kept(event_rows_over_time(inputs, moment["loaded_at"], moment["obs_start"], cfg), "event_rows")
     sides = []
     for at, names in ((0, ("_v", "_none")), (1, ("_none", "_v"))):
         run = EventRun(spark, inputs, cfg, as_of(rows, at))

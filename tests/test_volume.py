@@ -21,6 +21,17 @@ def test_partitions_follow_the_number_of_rows(spark):
     assert apart.count() == 1000
 
 
+def test_event_table_build_reads_its_inputs_in_small_shares(spark, scratch, monkeypatch):
+    # Every file counts as 4 MB at least, so 48 of them stand for a large table.
+    spark.range(0, 48, 1, 48).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows").withColumn("task", F.spark_partition_id())
+    monkeypatch.setattr(EventRun, "event_plan", lambda run: rows)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    shares = [r["count"] for r in EventRun(spark, None).events.groupBy("task").count().collect()]
+    assert sum(shares) == 48 and max(shares) <= 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
 def test_first_coded_rows_are_marked_in_the_event_table(spark, data_dir):
     run = EventRun.from_path(spark, f"{data_dir}/sf0.001")
     coded = run.pool("coded")
